@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpisentry.config import DEFAULT_CONFIG, KPI_COLUMNS
-from kpisentry.functions import extract_site_id, hour_label_to_key, kbps_to_mbytes, parse_number
+from kpisentry import functions as fn
 from kpisentry.operators import checks as chk
 from kpisentry.operators.coverage import check_site_coverage as _coverage
 from kpisentry.operators.down_sites import order_down_sites as _order_down_sites
@@ -69,13 +69,13 @@ def kbps_to_mbytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_file",
         "line_no",
         "tech",
-        parse_number("thr").alias("thr_kbps"),
-    ).withColumn("thr_mb", kbps_to_mbytes("thr_kbps"))
+        fn.parse_number("thr").alias("thr_kbps"),
+    ).withColumn("thr_mb", fn.kbps_to_mbytes("thr_kbps"))
 
 
 def extract_site_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = _kpi(spark, tables_dir).where(F.col("site").isNotNull()).select("site").distinct()
-    return sites.select("site", extract_site_id("site").alias("site_id"))
+    return sites.select("site", fn.extract_site_id("site").alias("site_id"))
 
 
 def extract_node_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,3 +184,204 @@ def audit_backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("ord int, test string, result bigint, day string").parquet(path).select(
         "day", "ord", "test", "result"
     )
+
+
+# --- diagnosis and funnel ------------------------------------------------------
+
+
+def _final_with(t: audit.AuditTables, extra: tuple[str, ...] = ()) -> DataFrame:
+    return audit.final_findings(t, extra=extra)
+
+
+def attach_counters_2g(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.counters import attach_counters_2g as attach
+
+    t = _tables(spark, tables_dir)
+    counters = vd.read_vendor_counters(read_table(spark, tables_dir, "vendor_counters"))
+    return attach(_final_with(t), counters)
+
+
+def attach_counters_4g(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.counters import attach_counters_4g as attach
+
+    t = _tables(spark, tables_dir)
+    counters = vd.read_vendor_counters(read_table(spark, tables_dir, "vendor_counters"))
+    return attach(_final_with(t), counters)
+
+
+def exclusion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.plans.funnel import exclusion_funnel as funnel
+
+    return funnel(_tables(spark, tables_dir))
+
+
+# --- reports over final findings ------------------------------------------------
+
+
+def findings_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.reports import findings_by_region as by_region
+
+    return by_region(_final_with(_tables(spark, tables_dir), ("region",)))
+
+
+def worst_sites_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.reports import worst_sites_top_k as top_k
+
+    return top_k(_final_with(_tables(spark, tables_dir)), k=20)
+
+
+def findings_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.reports import findings_day_over_day as dod
+
+    t = _tables(spark, tables_dir)
+    return dod(t.exports, _final_with(t))
+
+
+def approx_findings_heavy_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.reports import heavy_finding_sites
+
+    return heavy_finding_sites(_final_with(_tables(spark, tables_dir)), share=0.01)
+
+
+def approx_sites_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.reports import approx_sites_per_hour as approx
+
+    return approx(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def approx_kpi_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.reports import approx_kpi_quantiles as quantiles
+
+    t = _tables(spark, tables_dir)
+    return quantiles(t.exports, t.catalogue)
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import file_quality_report as report
+
+    return report(_kpi(spark, tables_dir))
+
+
+def cell_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import cell_value_profile as profile
+
+    return profile(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def register_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import register_anomalies as anomalies
+
+    return anomalies(read_table(spark, tables_dir, "site_register"))
+
+
+def unsync_flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import unsync_flag_anomalies as anomalies
+
+    return anomalies(lk.load_unsync_flags(read_table(spark, tables_dir, "unsync_matrix")))
+
+
+def site_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import site_name_variants as variants
+
+    return variants(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def vendor_node_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import vendor_node_conflicts as conflicts
+
+    return conflicts(read_table(spark, tables_dir, "vendor_counters"))
+
+
+def duplicate_site_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import duplicate_site_hours as dups
+
+    return dups(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def missing_site_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import missing_site_hours as gaps
+
+    return gaps(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def missing_region_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.quality import missing_region_files as gaps
+
+    return gaps(_kpi(spark, tables_dir))
+
+
+# --- lookup consistency ------------------------------------------------------------
+
+
+def unregistered_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.traffic import unregistered_sites as unregistered
+
+    t = _tables(spark, tables_dir)
+    return unregistered(t.exports, t.site_register)
+
+
+def uncommissioned_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.traffic import uncommissioned_traffic as uncommissioned
+
+    t = _tables(spark, tables_dir)
+    return uncommissioned(t.exports, t.site_register, t.catalogue)
+
+
+def deactivated_with_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.traffic import deactivated_with_traffic as with_traffic
+
+    t = _tables(spark, tables_dir)
+    return with_traffic(t.exports, t.deactivated_entities, t.catalogue)
+
+
+def unsync_hours_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.traffic import unsync_hours_per_site as per_site
+
+    return per_site(lk.load_unsync_flags(read_table(spark, tables_dir, "unsync_matrix")))
+
+
+# --- current site-hour rows ---------------------------------------------------------
+
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.current import current_site_hours
+
+    return current_site_hours(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def current_kpi_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final findings over the current (deduplicated) site-hour rows."""
+    return audit.final_findings(_tables(spark, tables_dir), exports=_current(spark, tables_dir))
+
+
+def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.current import revision_changes as changes
+
+    return changes(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+def site_daily_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.current import site_daily_kpi as daily
+
+    return daily(_current(spark, tables_dir))
+
+
+def network_hourly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.current import network_hourly_kpi as hourly
+
+    return hourly(_current(spark, tables_dir))
+
+
+def site_hour_of_day_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.current import site_hour_of_day_baseline as baseline
+
+    return baseline(_current(spark, tables_dir))
+
+
+def outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpisentry.operators.current import outage_episodes as episodes
+
+    return episodes(ex.drop_malformed_rows(_kpi(spark, tables_dir)))

@@ -94,10 +94,13 @@ def flag_long(long: DataFrame) -> DataFrame:
 
 
 def flag_findings(
-    exports: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE
+    exports: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE, extra: tuple[str, ...] = ()
 ) -> DataFrame:
-    """All findings of all checks and technologies for export rows."""
-    return flag_long(kpis_by_technology(exports, catalogue)).select(*FINDING_COLUMNS)
+    """All findings of all checks and technologies for export rows; ``extra``
+    export columns ride along."""
+    keep = ("source_file", "line_no", "hour_key", "site", *extra)
+    long = kpis_by_technology(exports, catalogue, keep=keep)
+    return flag_long(long).select(*FINDING_COLUMNS, *extra)
 
 
 def run_check(

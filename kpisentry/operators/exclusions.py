@@ -71,10 +71,14 @@ def attach_commissioned(
 
 
 def keep_commissioned(
-    findings: DataFrame, site_register: DataFrame, config: AuditConfig = DEFAULT_CONFIG
+    findings: DataFrame,
+    site_register: DataFrame,
+    config: AuditConfig = DEFAULT_CONFIG,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Findings of registered sites commissioned on a band of their technology."""
-    return attach_commissioned(findings, site_register, config).select(*COMMISSIONED_COLUMNS)
+    kept = attach_commissioned(findings, site_register, config)
+    return kept.select(*COMMISSIONED_COLUMNS, *extra)
 
 
 def remove_deactivated(

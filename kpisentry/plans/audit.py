@@ -96,20 +96,27 @@ def commissioned_findings(
 
 
 def final_findings_from(
-    t: AuditTables, flagged: DataFrame, config: AuditConfig = DEFAULT_CONFIG
+    t: AuditTables,
+    flagged: DataFrame,
+    config: AuditConfig = DEFAULT_CONFIG,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Flagged findings through the three exclusions."""
-    kept = keep_commissioned(flagged, t.site_register, config)
+    kept = keep_commissioned(flagged, t.site_register, config, extra)
     kept = exclude_deactivated(kept, t.deactivated_entities, config)
-    return exclude_unsynced(kept, t.unsync_flags, config).select(*FINAL_COLUMNS)
+    return exclude_unsynced(kept, t.unsync_flags, config).select(*FINAL_COLUMNS, *extra)
 
 
 def final_findings(
-    t: AuditTables, exports: DataFrame | None = None, config: AuditConfig = DEFAULT_CONFIG
+    t: AuditTables,
+    exports: DataFrame | None = None,
+    config: AuditConfig = DEFAULT_CONFIG,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The final findings of every check and technology."""
+    """The final findings of every check and technology; ``extra`` export
+    columns (such as region) ride along."""
     rows = t.exports if exports is None else exports
-    return final_findings_from(t, flag_findings(rows, t.catalogue), config)
+    return final_findings_from(t, flag_findings(rows, t.catalogue, extra), config, extra)
 
 
 def summary_labels() -> list[tuple[int, str, str]]:

@@ -58,11 +58,11 @@ export_rows AS (
   SELECT * FROM kpi_hourly WHERE NOT coalesce(contains(thr_4g, '-,'), false)
 ),
 long_rows AS (
-  SELECT source_file, line_no, hour_key, site, 2 AS tech, thr_2g AS thr, payload_2g AS payload, avail_2g AS avail FROM export_rows
+  SELECT source_file, line_no, hour_key, site, region, 2 AS tech, thr_2g AS thr, payload_2g AS payload, avail_2g AS avail FROM export_rows
   UNION ALL
-  SELECT source_file, line_no, hour_key, site, 3, thr_3g, payload_3g, avail_3g FROM export_rows
+  SELECT source_file, line_no, hour_key, site, region, 3, thr_3g, payload_3g, avail_3g FROM export_rows
   UNION ALL
-  SELECT source_file, line_no, hour_key, site, 4, thr_4g, payload_4g, avail_4g FROM export_rows
+  SELECT source_file, line_no, hour_key, site, region, 4, thr_4g, payload_4g, avail_4g FROM export_rows
 ),
 flagged AS (
   SELECT 'throughput' AS check_name, * FROM long_rows
@@ -79,7 +79,7 @@ flagged AS (
 ),
 commissioned AS (
   SELECT x.check_name, x.tech, x.source_file, x.line_no, x.hour_key, x.site, x.thr, x.payload, x.avail,
-         r.site_id, {SOAC_R}
+         r.site_id, {SOAC_R}, x.region
   FROM (SELECT *, {site_id('site')} AS sid FROM flagged) x
   JOIN site_register r ON x.sid IS NOT DISTINCT FROM r.site_id
   WHERE {_BAND_TEST}
@@ -128,14 +128,14 @@ coverage_gaps AS (
 """
 
 
-def _with(body: str, extra_ctes: str = "") -> str:
+def with_audit(body: str, extra_ctes: str = "") -> str:
     """The audit CTEs, optional further CTEs, then the final SELECT."""
     more = f",\n{extra_ctes}" if extra_ctes else ""
     return f"WITH {AUDIT_CTES}{more}\n{body}"
 
 
 def _check_sql(name: str) -> str:
-    return _with(
+    return with_audit(
         "SELECT tech, source_file, line_no, hour_key, site, thr, payload, avail "
         f"FROM flagged WHERE check_name = '{name}'"
     )
@@ -146,13 +146,13 @@ CHECK_PAYLOAD_SQL = _check_sql("payload")
 CHECK_AVAILABILITY_SQL = _check_sql("availability")
 CHECK_ALL_DOWN_SQL = _check_sql("all_down")
 
-KEEP_COMMISSIONED_SQL = _with("SELECT * FROM commissioned")
-EXCLUDE_DEACTIVATED_SQL = _with("SELECT * FROM not_deactivated WHERE tech = 2")
-FINAL_FINDINGS_SQL = _with("SELECT * FROM final_findings")
-CHECK_SITE_COVERAGE_SQL = _with("SELECT * FROM coverage_gaps")
-SUMMARIZE_DOWN_SITES_SQL = _with("SELECT * FROM down_sites")
+KEEP_COMMISSIONED_SQL = with_audit("SELECT * FROM commissioned")
+EXCLUDE_DEACTIVATED_SQL = with_audit("SELECT * FROM not_deactivated WHERE tech = 2")
+FINAL_FINDINGS_SQL = with_audit("SELECT * FROM final_findings")
+CHECK_SITE_COVERAGE_SQL = with_audit("SELECT * FROM coverage_gaps")
+SUMMARIZE_DOWN_SITES_SQL = with_audit("SELECT * FROM down_sites")
 
-DEACTIVATION_AUDIT_SQL = _with(
+DEACTIVATION_AUDIT_SQL = with_audit(
     f"""
 SELECT c.check_name, c.source_file, c.line_no, c.hour_key, c.site, c.site_id, d.entity_id, d.entity_name
 FROM commissioned c JOIN deactivated_entities d
@@ -160,7 +160,7 @@ FROM commissioned c JOIN deactivated_entities d
 """
 )
 
-ORDER_DOWN_SITES_SQL = _with(
+ORDER_DOWN_SITES_SQL = with_audit(
     """
 SELECT tech,
        CAST(rank() OVER (PARTITION BY tech ORDER BY n_hours DESC, site ASC, site_id ASC NULLS LAST) AS INTEGER) AS rank,
@@ -184,7 +184,7 @@ SELECT * FROM (VALUES
 ) AS t(ord, test, key)
 """
 
-DAILY_AUDIT_SUMMARY_SQL = _with(
+DAILY_AUDIT_SUMMARY_SQL = with_audit(
     """
 SELECT CAST(l.ord AS INTEGER) AS ord, l.test, CAST(coalesce(c.n, 0) AS BIGINT) AS result
 FROM labels l LEFT JOIN counts c ON l.key = c.key
@@ -199,7 +199,7 @@ counts AS (
 )""",
 )
 
-EXCLUSION_FUNNEL_SQL = _with(
+EXCLUSION_FUNNEL_SQL = with_audit(
     """
 SELECT CAST(g.tech AS INTEGER) AS tech, g.check_name,
   CAST(coalesce(f.n, dc.n, 0) AS BIGINT) AS flagged,

@@ -1,6 +1,7 @@
 import math
 import os
 import tempfile
+from datetime import timezone
 
 import duckdb
 import pytest
@@ -60,10 +61,10 @@ def duck(tables_dir):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -72,7 +73,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Floats are rounded for ordering only; values are compared with a
+    # relative tolerance below.
+    return tuple(
+        (x is None, str(type(x)), float(f"{x:.6g}") if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
 
 
 def rows_of_spark(df):
@@ -87,8 +93,15 @@ def rows_of_duck(con, sql, columns):
     return sorted((tuple(_norm(r[i]) for i in idx) for r in res), key=_key)
 
 
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(df, con, sql):
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql, df.columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (g, w)
