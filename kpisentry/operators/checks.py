@@ -49,18 +49,25 @@ def _false_if_null(c: Column) -> Column:
 
 
 def check_conditions(
-    thr: str = "thr", payload: str = "payload", avail: str = "avail"
+    thr: str = "thr",
+    payload: str = "payload",
+    avail: str = "avail",
+    parsed: tuple[str, str, str] | None = None,
 ) -> dict[str, Column]:
     """The four check predicates over raw thr, payload and avail columns.
 
-    Each predicate is true or false, never null.
+    ``parsed`` names columns already holding the three parsed numbers;
+    otherwise they are parsed here. Each predicate is true or false, never
+    null.
     """
-    n_thr = parse_number(thr)
-    n_payload = parse_number(payload)
+    if parsed is None:
+        n_thr, n_payload, n_avail = parse_number(thr), parse_number(payload), parse_number(avail)
+    else:
+        n_thr, n_payload, n_avail = (F.col(c) for c in parsed)
     mb = kbps_to_mbytes(n_thr)
     thr_dead = dead(thr, n_thr)
     payload_dead = dead(payload, n_payload)
-    avail_dead = dead(avail, parse_number(avail))
+    avail_dead = dead(avail, n_avail)
     payload_pos = _false_if_null(n_payload > 0)
     mb_pos = _false_if_null(mb > 0)
     return {
@@ -79,13 +86,15 @@ def flag_long(long: DataFrame) -> DataFrame:
     One output row per input row and check that fires, carrying
     ``check_name``; other columns pass through. Repeated rows stay repeated.
     """
-    conds = check_conditions()
+    parsed = ("n_thr", "n_payload", "n_avail")
+    has_parsed = all(c in long.columns for c in parsed)
+    conds = check_conditions(parsed=parsed if has_parsed else None)
     flags = [F.col(f"_c_{name}") for name in CHECK_NAMES]
     fired = F.filter(
         F.array(*[F.when(F.col(f"_c_{n}"), F.lit(n)) for n in CHECK_NAMES]),
         lambda x: x.isNotNull(),
     )
-    passthrough = [c for c in long.columns]
+    passthrough = [c for c in long.columns if not (has_parsed and c in parsed)]
     return (
         long.select(*passthrough, *[conds[n].alias(f"_c_{n}") for n in CHECK_NAMES])
         .where(flags[0] | flags[1] | flags[2] | flags[3])
@@ -99,7 +108,7 @@ def flag_findings(
     """All findings of all checks and technologies for export rows; ``extra``
     export columns ride along."""
     keep = ("source_file", "line_no", "hour_key", "site", *extra)
-    long = kpis_by_technology(exports, catalogue, keep=keep)
+    long = kpis_by_technology(exports, catalogue, keep=keep, parsed=True)
     return flag_long(long).select(*FINDING_COLUMNS, *extra)
 
 
@@ -109,8 +118,9 @@ def run_check(
     """Rows, per technology, for which one check fires."""
     if check_name not in CHECK_NAMES:
         raise ValueError(f"unknown check {check_name!r}")
-    long = kpis_by_technology(exports, catalogue)
-    return long.where(check_conditions()[check_name]).select(*CHECK_COLUMNS)
+    long = kpis_by_technology(exports, catalogue, parsed=True)
+    cond = check_conditions(parsed=("n_thr", "n_payload", "n_avail"))[check_name]
+    return long.where(cond).select(*CHECK_COLUMNS)
 
 
 def check_throughput(exports: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) -> DataFrame:

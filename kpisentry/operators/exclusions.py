@@ -107,20 +107,30 @@ def exclude_deactivated(
 
 
 def exclude_unsynced(
-    findings: DataFrame, unsync_flags: DataFrame, config: AuditConfig = DEFAULT_CONFIG
+    findings: DataFrame,
+    unsync_flags: DataFrame,
+    config: AuditConfig = DEFAULT_CONFIG,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left join findings to the unpivoted unsync flags on (site ID, hour),
     the site ID null-safe; drop matches whose flag is exactly 1.
 
     A finding without a match stays once with a null flag; one with matches
     stays once per match whose flag is not 1, carrying that flag.
+
+    ``small`` is the caller's proof that the flags fit a broadcast; when it
+    is None the flags are counted here. Otherwise both sides shuffle on
+    (site ID, hour), where adaptive execution splits hot site-hours.
     """
     flags = unsync_flags.select(
         F.col("site_id").alias("_u_site_id"),
         F.col("hour_key").alias("_u_hour_key"),
         "unsync_flag",
     )
-    flags = broadcast_if_small(flags, config.broadcast_max_rows)
+    if small is None:
+        flags = broadcast_if_small(flags, config.broadcast_max_rows)
+    elif small:
+        flags = F.broadcast(flags)
     cond = findings["site_id"].eqNullSafe(flags["_u_site_id"]) & (
         findings["hour_key"] == flags["_u_hour_key"]
     )

@@ -48,16 +48,29 @@ def kpis_by_technology(
     exports: DataFrame,
     catalogue: Catalogue = DEFAULT_CATALOGUE,
     keep: tuple[str, ...] = ("source_file", "line_no", "hour_key", "site"),
+    parsed: bool = False,
 ) -> DataFrame:
     """Three rows per export row: ``keep`` columns, tech, and the raw thr,
-    payload and avail text of that technology."""
+    payload and avail text of that technology.
+
+    With ``parsed``, the rows also carry n_thr, n_payload and n_avail, the
+    parsed numbers. Parsing inside the generator evaluates each number once
+    per row and technology, however many predicates use it later.
+    """
+    from kpisentry.functions import parse_number
+
+    def fields(thr: str, payload: str, avail: str) -> list:
+        out = [F.col(thr).alias("thr"), F.col(payload).alias("payload"), F.col(avail).alias("avail")]
+        if parsed:
+            out += [
+                parse_number(thr).alias("n_thr"),
+                parse_number(payload).alias("n_payload"),
+                parse_number(avail).alias("n_avail"),
+            ]
+        return out
+
     structs = [
-        F.struct(
-            F.lit(tech).cast("int").alias("tech"),
-            F.col(thr).alias("thr"),
-            F.col(payload).alias("payload"),
-            F.col(avail).alias("avail"),
-        )
+        F.struct(F.lit(tech).cast("int").alias("tech"), *fields(thr, payload, avail))
         for tech, thr, payload, avail in catalogue
     ]
     return exports.select(*keep, F.inline(F.array(*structs)))

@@ -34,7 +34,7 @@ from kpisentry.operators.exclusions import (
 )
 from kpisentry.operators.reshape import Catalogue, catalogue_from_table
 from kpisentry.sources.exports import drop_malformed_rows
-from kpisentry.sources.lookups import load_unsync_flags
+from kpisentry.sources.lookups import load_unsync_flags, unsync_flags_fit
 from kpisentry.sources.tables import read_table
 
 TECHS = (2, 3, 4)
@@ -78,6 +78,10 @@ class AuditTables:
     def unsync_flags(self) -> DataFrame:
         return load_unsync_flags(self.unsync_matrix)
 
+    def unsync_flags_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool:
+        """Whether the unpivoted flags provably fit a broadcast."""
+        return unsync_flags_fit(self.unsync_matrix, config.broadcast_max_rows)
+
 
 def load_audit_tables(spark: SparkSession, tables_dir: str) -> AuditTables:
     return AuditTables(
@@ -104,7 +108,8 @@ def final_findings_from(
     """Flagged findings through the three exclusions."""
     kept = keep_commissioned(flagged, t.site_register, config, extra)
     kept = exclude_deactivated(kept, t.deactivated_entities, config)
-    return exclude_unsynced(kept, t.unsync_flags, config).select(*FINAL_COLUMNS, *extra)
+    final = exclude_unsynced(kept, t.unsync_flags, config, small=t.unsync_flags_small(config))
+    return final.select(*FINAL_COLUMNS, *extra)
 
 
 def final_findings(

@@ -36,7 +36,9 @@ def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> Da
     flagged = flag_findings(t.exports, t.catalogue)
     kept = keep_commissioned(flagged, t.site_register, config)
     not_deact = exclude_deactivated(kept, t.deactivated_entities, config)
-    final = exclude_unsynced(not_deact, t.unsync_flags, config)
+    final = exclude_unsynced(
+        not_deact, t.unsync_flags, config, small=t.unsync_flags_small(config)
+    )
     down_counts = count_down_hours(flagged)
     down_kept = attach_commissioned(down_counts, t.site_register, config)
     down = summarize_down_sites(flagged, t.site_register, t.deactivated_entities, config)

@@ -52,14 +52,33 @@ def hour_labels(unsync_matrix: DataFrame, label_column: str = "site") -> DataFra
     )
 
 
+def unsync_flags_fit(unsync_matrix: DataFrame, max_rows: int, label_column: str = "site") -> bool:
+    """True when the unpivoted flags (matrix rows x hour columns) hold at
+    most ``max_rows`` rows; decided from the matrix alone, reading at most
+    ``max_rows / hour columns + 1`` of its rows."""
+    n_cols = max(1, len(hour_columns(unsync_matrix, label_column)))
+    cap = max_rows // n_cols
+    return unsync_matrix.select(label_column).limit(cap + 1).count() <= cap
+
+
 def load_unsync_flags(unsync_matrix: DataFrame, label_column: str = "site") -> DataFrame:
     """Unpivot the wide site x hour matrix into (site, site_id, label,
     hour_key, unsync_flag) rows. Null flags and repeated labels are kept."""
     cols = hour_columns(unsync_matrix, label_column)
-    typed = unsync_matrix.select(
-        F.col(label_column).alias("site"), *[F.col(c).cast("double").alias(c) for c in cols]
-    )
-    long = typed.unpivot("site", cols, "label", "unsync_flag")
+    # Unpivot needs one value type. Cast only the columns that differ: a
+    # projection of hundreds of casts is slow to analyse, and exported
+    # matrices are normally all double already.
+    types = dict(unsync_matrix.dtypes)
+    odd = {c for c in cols if types[c] != "double"}
+    typed = unsync_matrix
+    if odd:
+        typed = unsync_matrix.withColumns({c: F.col(c).cast("double") for c in odd})
+    if label_column != "site":
+        typed = typed.withColumnRenamed(label_column, "site")
+    # A stack generator emits (label, flag) pairs row by row; it plans and
+    # runs far faster than an Expand with one projection per hour column.
+    pairs = [x for c in cols for x in (F.lit(c), F.col(c))]
+    long = typed.select("site", F.stack(F.lit(len(cols)), *pairs).alias("label", "unsync_flag"))
     return long.select(
         "site",
         extract_site_id("site").alias("site_id"),
