@@ -385,3 +385,94 @@ def outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kpisentry.operators.current import outage_episodes as episodes
 
     return episodes(ex.drop_malformed_rows(_kpi(spark, tables_dir)))
+
+
+# --- streams and incremental tables ---------------------------------------------
+#
+# On a deployment the landing folder receives export files continuously; here
+# the folder of landing tables is streamed with the export table's file name
+# as the glob, so the jobs read exactly the given table.
+
+_LANDING_GLOB = "kpi_hourly.parquet"
+
+
+def streaming_kpi_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream export rows through the audit into an append-only findings table."""
+    import os
+
+    from kpisentry.streaming.findings import start_findings_stream
+    from kpisentry.streaming.landing import read_landing_stream, read_or_empty
+
+    base = work_dir(spark, "streaming_findings")
+    out, ck = os.path.join(base, "findings"), os.path.join(base, "checkpoint")
+    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    start_findings_stream(spark, stream, _tables(spark, tables_dir), out, ck).awaitTermination()
+    return read_or_empty(spark, out, audit.FINDINGS_SCHEMA)
+
+
+def streaming_site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-hour reporting-site counts over the stream (6 h lateness)."""
+    import os
+
+    from kpisentry.streaming.coverage import current_coverage, start_coverage_stream
+    from kpisentry.streaming.landing import read_landing_stream
+
+    base = work_dir(spark, "streaming_coverage")
+    out, ck = os.path.join(base, "coverage"), os.path.join(base, "checkpoint")
+    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    start_coverage_stream(stream, out, ck, DEFAULT_CONFIG.coverage_threshold, 6.0).awaitTermination()
+    return current_coverage(spark, out).select("hour_key", "n_sites", "thin")
+
+
+def streaming_down_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running all-down hour counts per technology and raw site name."""
+    import os
+
+    from kpisentry.streaming.counters import current_down_counts, start_down_counts_stream
+    from kpisentry.streaming.landing import read_landing_stream
+
+    base = work_dir(spark, "streaming_down_counts")
+    out, ck = os.path.join(base, "counts"), os.path.join(base, "checkpoint")
+    catalogue = catalogue_from_table(read_table(spark, tables_dir, "kpi_catalogue"))
+    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    start_down_counts_stream(stream, out, ck, catalogue).awaitTermination()
+    return current_down_counts(spark, out)
+
+
+def late_file_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per export file landing more than 6 hours after its hour."""
+    import os
+
+    from kpisentry.streaming.counters import LATE_FILE_OUTPUT, start_late_file_stream
+    from kpisentry.streaming.landing import read_landing_stream, read_or_empty
+
+    base = work_dir(spark, "late_files")
+    out, ck = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
+    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    start_late_file_stream(stream, out, ck, 6.0).awaitTermination()
+    return read_or_empty(spark, out, LATE_FILE_OUTPUT)
+
+
+def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append landed export files to the typed export table, each line once."""
+    import os
+
+    from kpisentry.streaming.ingest import TYPED_COLUMNS, read_typed_table, start_ingest_stream
+    from kpisentry.streaming.landing import read_landing_stream
+
+    base = work_dir(spark, "export_ingest")
+    table, ck = os.path.join(base, "typed_exports"), os.path.join(base, "checkpoint")
+    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    start_ingest_stream(stream, table, ck).awaitTermination()
+    return read_typed_table(spark, table).select(*TYPED_COLUMNS)
+
+
+def export_upsert_site_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the export rows into a current site-hour table and return it."""
+    import os
+
+    from kpisentry.plans.current_table import merge_into_current, read_current
+
+    table = os.path.join(work_dir(spark, "current_site_hours"), "current")
+    merge_into_current(spark, ex.drop_malformed_rows(_kpi(spark, tables_dir)), table)
+    return read_current(spark, table)
