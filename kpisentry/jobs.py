@@ -476,3 +476,13 @@ def export_upsert_site_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = os.path.join(work_dir(spark, "current_site_hours"), "current")
     merge_into_current(spark, ex.drop_malformed_rows(_kpi(spark, tables_dir)), table)
     return read_current(spark, table)
+
+
+def export_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export rows as exporter-dialect CSV files, read them back."""
+    import os
+
+    from kpisentry.sources.csv_exports import export_csv_roundtrip as roundtrip
+
+    out = os.path.join(work_dir(spark, "export_csv"), "files")
+    return roundtrip(spark, ex.drop_malformed_rows(_kpi(spark, tables_dir)), out)

@@ -128,3 +128,9 @@ LEFT JOIN (SELECT * FROM counters WHERE tech = '{counter_tech}') c
 
 ATTACH_COUNTERS_2G_SQL = _attach(2, "2G", False)
 ATTACH_COUNTERS_4G_SQL = _attach(4, "4G", True)
+
+EXPORT_CSV_ROUNDTRIP_SQL = f"""
+SELECT DISTINCT source_file, line_no, nullif(hour_key, '') AS hour_key, nullif(site, '') AS site,
+  {', '.join(f"nullif({c}, '') AS {c}" for c in KPI_COLUMNS)}
+FROM {_EXPORTS}
+"""
