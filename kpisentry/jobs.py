@@ -486,3 +486,21 @@ def export_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = os.path.join(work_dir(spark, "export_csv"), "files")
     return roundtrip(spark, ex.drop_malformed_rows(_kpi(spark, tables_dir)), out)
+
+
+# --- learned views ------------------------------------------------------------------
+
+
+def site_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites clustered by daily traffic, throughput, availability and dead hours."""
+    from kpisentry.plans.models import site_profile_clusters as clusters
+
+    return clusters(site_daily_kpi(spark, tables_dir))
+
+
+def all_down_next_hour_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and evaluate the next-hour all-down model (time-based hold-out)."""
+    from kpisentry.plans.models import all_down_next_hour_model as fit
+
+    t = _tables(spark, tables_dir)
+    return fit(t.exports, t.catalogue)
