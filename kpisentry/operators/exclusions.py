@@ -38,12 +38,19 @@ COMMISSIONED_COLUMNS = (
 FINAL_COLUMNS = (*COMMISSIONED_COLUMNS, "unsync_flag")
 
 
+def _commissioned_flags(config: AuditConfig) -> dict[int, Column]:
+    """Per technology: the register row has a present date on one of its bands."""
+    return {
+        t: reduce(lambda a, b: a | b, [present(F.col(b)) for b in bands])
+        for t, bands in sorted(config.bands.items())
+    }
+
+
 def _commissioned_on(tech: Column, config: AuditConfig) -> Column:
-    """True when the register row has a present date on a band of ``tech``."""
+    """True when the row's ``_on_<tech>`` register flag is set."""
     cases = None
-    for t, bands in sorted(config.bands.items()):
-        on_band = reduce(lambda a, b: a | b, [present(F.col(b)) for b in bands])
-        cases = (F.when if cases is None else cases.when)(tech == t, on_band)
+    for t in sorted(config.bands):
+        cases = (F.when if cases is None else cases.when)(tech == t, F.col(f"_on_{t}"))
     return cases.otherwise(F.lit(False))
 
 
@@ -61,13 +68,21 @@ def attach_commissioned(
     site ID, null matching null, and keep the pairs commissioned for the
     row's technology. Unregistered sites vanish; repeated register IDs
     multiply rows. Adds site_id and the six register date columns."""
-    reg = load_site_register(site_register).withColumnRenamed("site_id", "_reg_site_id")
-    # Register rows with no date at all can never commission anything.
-    reg = reg.where(reduce(lambda a, b: a | b, [present(F.col(c)) for c in SOAC_COLUMNS]))
+    # The band tests run once per register row, not once per joined pair;
+    # register rows commissioned on nothing can never match.
+    flags = _commissioned_flags(config)
+    reg = load_site_register(site_register).select(
+        F.col("site_id").alias("_reg_site_id"),
+        *SOAC_COLUMNS,
+        *[flag.alias(f"_on_{t}") for t, flag in flags.items()],
+    )
+    reg = reg.where(reduce(lambda a, b: a | b, [F.col(f"_on_{t}") for t in flags]))
     reg = broadcast_if_small(reg, config.broadcast_max_rows)
     rows = with_site_id(df)
     joined = rows.join(reg, rows["site_id"].eqNullSafe(reg["_reg_site_id"]), "inner")
-    return joined.where(_commissioned_on(F.col("tech"), config)).drop("_reg_site_id")
+    return joined.where(_commissioned_on(F.col("tech"), config)).drop(
+        "_reg_site_id", *[f"_on_{t}" for t in flags]
+    )
 
 
 def keep_commissioned(
