@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpisentry.config import KPI_COLUMNS
+from kpisentry.session import broadcast_if_small
 
 EXPORT_COLUMNS = ("line_no", "hour_key", "site", "cell", "region", *KPI_COLUMNS, "received_at")
 
@@ -87,7 +88,7 @@ def write_export_csv(export_rows: DataFrame, out_dir: str) -> None:
     )
 
 
-def read_export_csv(export_dir: str, spark) -> DataFrame:
+def read_export_csv(export_dir: str, spark, max_files: int = 1_000_000) -> DataFrame:
     """Read a folder of export CSV files (banner, header, data), aligning
     columns by header name. Returns every column as text plus source_file
     (the partition folder name when present, else the file name)."""
@@ -100,16 +101,21 @@ def read_export_csv(export_dir: str, spark) -> DataFrame:
     )
     if "source_file" not in text.columns:
         text = text.withColumn("source_file", F.col("_name"))
+    # One row per file. Joined by broadcast when its size is proven small, so
+    # a very large file's lines are not all sent to one reducer; otherwise
+    # adaptive execution splits the hot file's partition.
     first = (
         text.where(F.col("_block") == 0)
         .groupBy("_path")
         .agg(F.min("_id").alias("_first"))
     )
-    marked = text.join(first, "_path", "inner").withColumn(
+    marked = text.join(broadcast_if_small(first, max_files), "_path", "inner").withColumn(
         "_pos", F.col("_id") - F.col("_first")
     )
     headers = marked.where(F.col("_pos") == 1).select("_path", F.col("value").alias("_header"))
-    data = marked.where((F.col("_pos") > 1) | (F.col("_block") > 0)).join(headers, "_path")
+    data = marked.where((F.col("_pos") > 1) | (F.col("_block") > 0)).join(
+        broadcast_if_small(headers, max_files), "_path"
+    )
     layouts = [r[0] for r in headers.select("_header").distinct().limit(_MAX_LAYOUTS + 1).collect()]
     if len(layouts) > _MAX_LAYOUTS:
         raise ValueError("too many header layouts for an export folder")
