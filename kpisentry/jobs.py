@@ -16,7 +16,6 @@ from kpisentry import functions as fn
 from kpisentry.operators import checks as chk
 from kpisentry.operators.coverage import check_site_coverage as _coverage
 from kpisentry.operators.down_sites import order_down_sites as _order_down_sites
-from kpisentry.operators.down_sites import summarize_down_sites as _summarize_down_sites
 from kpisentry.operators.exclusions import (
     deactivation_audit as _deactivation_audit,
 )
@@ -133,15 +132,19 @@ def check_all_down(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chk.check_all_down(t.exports, t.catalogue)
 
 
+def _commissioned(t: audit.AuditTables) -> DataFrame:
+    flagged = chk.flag_findings(t.exports, t.catalogue)
+    return _keep_commissioned(flagged, t.site_register, small=t.register_small())
+
+
 def keep_commissioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return _keep_commissioned(chk.flag_findings(t.exports, t.catalogue), t.site_register)
+    return _commissioned(_tables(spark, tables_dir))
 
 
 def exclude_deactivated(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    kept = _keep_commissioned(chk.flag_findings(t.exports, t.catalogue), t.site_register)
-    return _exclude_deactivated(kept.where(F.col("tech") == 2), t.deactivated_entities)
+    kept = _commissioned(t).where(F.col("tech") == 2)
+    return _exclude_deactivated(kept, t.deactivated_entities, small=t.deactivated_small())
 
 
 def exclude_unsynced(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,14 +159,12 @@ def check_site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summarize_down_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    flagged = chk.flag_findings(t.exports, t.catalogue)
-    return _summarize_down_sites(flagged, t.site_register, t.deactivated_entities)
+    return t.down_sites(chk.flag_findings(t.exports, t.catalogue))
 
 
 def deactivation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    kept = _keep_commissioned(chk.flag_findings(t.exports, t.catalogue), t.site_register)
-    return _deactivation_audit(kept, t.deactivated_entities)
+    return _deactivation_audit(_commissioned(t), t.deactivated_entities)
 
 
 def order_down_sites(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ def summarize_down_sites(
     deactivated_entities: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
     by: tuple[str, ...] = (),
+    register_small: bool | None = None,
+    deactivated_small: bool | None = None,
 ) -> DataFrame:
     """Down-hour counts per site, kept for registered, commissioned and (for
     2G) not deactivated sites. The unsync list is not applied, so a count may
@@ -40,8 +42,8 @@ def summarize_down_sites(
     down hour.
     """
     counts = count_down_hours(findings, by)
-    kept = attach_commissioned(counts, site_register, config)
-    kept = remove_deactivated(kept, deactivated_entities, config)
+    kept = attach_commissioned(counts, site_register, config, register_small)
+    kept = remove_deactivated(kept, deactivated_entities, config, deactivated_small)
     return kept.select(*by, *DOWN_SITE_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kpisentry.config import DEFAULT_CONFIG, SOAC_COLUMNS, AuditConfig
 from kpisentry.functions import extract_site_id, present
-from kpisentry.session import broadcast_if_small
+from kpisentry.session import broadcast_if_small, broadcast_when
 from kpisentry.sources.lookups import deactivated_site_ids, load_site_register
 
 COMMISSIONED_COLUMNS = (
@@ -62,12 +62,18 @@ def with_site_id(df: DataFrame) -> DataFrame:
 
 
 def attach_commissioned(
-    df: DataFrame, site_register: DataFrame, config: AuditConfig = DEFAULT_CONFIG
+    df: DataFrame,
+    site_register: DataFrame,
+    config: AuditConfig = DEFAULT_CONFIG,
+    small: bool | None = None,
 ) -> DataFrame:
     """Pair rows (having tech and site) with every register row of the same
     site ID, null matching null, and keep the pairs commissioned for the
     row's technology. Unregistered sites vanish; repeated register IDs
-    multiply rows. Adds site_id and the six register date columns."""
+    multiply rows. Adds site_id and the six register date columns.
+
+    ``small`` is the caller's proof that the register fits a broadcast;
+    when None it is checked here."""
     # The band tests run once per register row, not once per joined pair;
     # register rows commissioned on nothing can never match.
     flags = _commissioned_flags(config)
@@ -77,7 +83,7 @@ def attach_commissioned(
         *[flag.alias(f"_on_{t}") for t, flag in flags.items()],
     )
     reg = reg.where(reduce(lambda a, b: a | b, [F.col(f"_on_{t}") for t in flags]))
-    reg = broadcast_if_small(reg, config.broadcast_max_rows)
+    reg = broadcast_when(reg, small, config.broadcast_max_rows)
     rows = with_site_id(df)
     joined = rows.join(reg, rows["site_id"].eqNullSafe(reg["_reg_site_id"]), "inner")
     return joined.where(_commissioned_on(F.col("tech"), config)).drop(
@@ -90,14 +96,18 @@ def keep_commissioned(
     site_register: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
     extra: tuple[str, ...] = (),
+    small: bool | None = None,
 ) -> DataFrame:
     """Findings of registered sites commissioned on a band of their technology."""
-    kept = attach_commissioned(findings, site_register, config)
+    kept = attach_commissioned(findings, site_register, config, small)
     return kept.select(*COMMISSIONED_COLUMNS, *extra)
 
 
 def remove_deactivated(
-    df: DataFrame, deactivated_entities: DataFrame, config: AuditConfig = DEFAULT_CONFIG
+    df: DataFrame,
+    deactivated_entities: DataFrame,
+    config: AuditConfig = DEFAULT_CONFIG,
+    small: bool | None = None,
 ) -> DataFrame:
     """Drop rows (with tech and site_id) of the configured technologies whose
     site has any listed entity. Listed entities never multiply rows, and
@@ -105,7 +115,7 @@ def remove_deactivated(
     listed = deactivated_site_ids(deactivated_entities).withColumnRenamed(
         "site_id", "_listed_site_id"
     )
-    listed = broadcast_if_small(listed, config.broadcast_max_rows)
+    listed = broadcast_when(listed, small, config.broadcast_max_rows)
     cond = (df["site_id"] == listed["_listed_site_id"]) & F.col("tech").isin(
         *config.deactivation_techs
     )
@@ -116,9 +126,10 @@ def exclude_deactivated(
     commissioned: DataFrame,
     deactivated_entities: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
+    small: bool | None = None,
 ) -> DataFrame:
     """Commissioned findings without those of deactivated 2G sites."""
-    return remove_deactivated(commissioned, deactivated_entities, config)
+    return remove_deactivated(commissioned, deactivated_entities, config, small)
 
 
 def exclude_unsynced(
@@ -142,10 +153,7 @@ def exclude_unsynced(
         F.col("hour_key").alias("_u_hour_key"),
         "unsync_flag",
     )
-    if small is None:
-        flags = broadcast_if_small(flags, config.broadcast_max_rows)
-    elif small:
-        flags = F.broadcast(flags)
+    flags = broadcast_when(flags, small, config.broadcast_max_rows)
     cond = findings["site_id"].eqNullSafe(flags["_u_site_id"]) & (
         findings["hour_key"] == flags["_u_hour_key"]
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,13 @@ from kpisentry.operators.exclusions import (
 )
 from kpisentry.operators.reshape import Catalogue, catalogue_from_table
 from kpisentry.sources.exports import drop_malformed_rows
-from kpisentry.sources.lookups import load_unsync_flags, unsync_flags_fit
+from kpisentry.session import fits
+from kpisentry.sources.lookups import (
+    deactivated_site_ids,
+    load_site_register,
+    load_unsync_flags,
+    unsync_flags_fit,
+)
 from kpisentry.sources.tables import read_table
 
 TECHS = (2, 3, 4)
@@ -78,9 +85,53 @@ class AuditTables:
     def unsync_flags(self) -> DataFrame:
         return load_unsync_flags(self.unsync_matrix)
 
-    def unsync_flags_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool:
+    # Size proofs for broadcasting the lookups, made once per set of tables
+    # (each is one small job) and shared by every join of a run.
+
+    @cached_property
+    def _register_fits(self) -> bool:
+        return fits(load_site_register(self.site_register), DEFAULT_CONFIG.broadcast_max_rows)
+
+    @cached_property
+    def _deactivated_fits(self) -> bool:
+        return fits(deactivated_site_ids(self.deactivated_entities), DEFAULT_CONFIG.broadcast_max_rows)
+
+    @cached_property
+    def _unsync_fits(self) -> bool:
+        return unsync_flags_fit(self.unsync_matrix, DEFAULT_CONFIG.broadcast_max_rows)
+
+    def _proof(self, name: str, config: AuditConfig) -> bool | None:
+        if config.broadcast_max_rows != DEFAULT_CONFIG.broadcast_max_rows:
+            return None
+        return getattr(self, name)
+
+    def register_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool | None:
+        """Whether the register provably fits a broadcast (None: check at the join)."""
+        return self._proof("_register_fits", config)
+
+    def deactivated_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool | None:
+        """Whether the listed site IDs provably fit a broadcast."""
+        return self._proof("_deactivated_fits", config)
+
+    def unsync_flags_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool | None:
         """Whether the unpivoted flags provably fit a broadcast."""
-        return unsync_flags_fit(self.unsync_matrix, config.broadcast_max_rows)
+        if config.broadcast_max_rows != DEFAULT_CONFIG.broadcast_max_rows:
+            return unsync_flags_fit(self.unsync_matrix, config.broadcast_max_rows)
+        return self._unsync_fits
+
+    def down_sites(
+        self, flagged: DataFrame, config: AuditConfig = DEFAULT_CONFIG, by: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """The down-site summary of flagged findings, with the shared proofs."""
+        return summarize_down_sites(
+            flagged,
+            self.site_register,
+            self.deactivated_entities,
+            config,
+            by,
+            self.register_small(config),
+            self.deactivated_small(config),
+        )
 
 
 def load_audit_tables(spark: SparkSession, tables_dir: str) -> AuditTables:
@@ -106,8 +157,8 @@ def final_findings_from(
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Flagged findings through the three exclusions."""
-    kept = keep_commissioned(flagged, t.site_register, config, extra)
-    kept = exclude_deactivated(kept, t.deactivated_entities, config)
+    kept = keep_commissioned(flagged, t.site_register, config, extra, t.register_small(config))
+    kept = exclude_deactivated(kept, t.deactivated_entities, config, t.deactivated_small(config))
     final = exclude_unsynced(kept, t.unsync_flags, config, small=t.unsync_flags_small(config))
     return final.select(*FINAL_COLUMNS, *extra)
 
@@ -208,7 +259,7 @@ def audit_results(
     exports = t.exports
     flagged = flag_findings(exports, t.catalogue)
     findings = final_findings_from(t, flagged, config)
-    down = summarize_down_sites(flagged, t.site_register, t.deactivated_entities, config)
+    down = t.down_sites(flagged, config)
     hour_counts = hour_site_counts(exports)
     coverage = thin_hours(hour_counts, config.coverage_threshold).select("hour_key", "n_sites")
     base = exports.sparkSession.range(1).select()
@@ -260,7 +311,7 @@ def run_audit(
             .partitionBy("tech", "check_name")
             .parquet(paths["findings"])
         )
-        down = summarize_down_sites(flagged, t.site_register, t.deactivated_entities, config)
+        down = t.down_sites(flagged, config)
         down.write.mode("overwrite").parquet(paths["down_sites"])
         coverage = thin_hours(hour_counts, config.coverage_threshold).select(
             "hour_key", "n_sites"
@@ -295,9 +346,7 @@ def audit_by_day(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> DataFr
     exports = t.exports.withColumn("day", day_of()).where(F.col("day").isNotNull())
     flagged = flag_findings(exports.drop("day"), t.catalogue).withColumn("day", day_of())
     findings = final_findings_from(t, flagged.drop("day"), config).withColumn("day", day_of())
-    down = summarize_down_sites(
-        flagged, t.site_register, t.deactivated_entities, config, by=("day",)
-    )
+    down = t.down_sites(flagged, config, by=("day",))
     hour_counts = hour_site_counts(exports, by=("day",))
     days = exports.select("day").distinct()
     return summarize_counts(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kpisentry.config import CHECK_NAMES, DEFAULT_CONFIG, AuditConfig
 from kpisentry.operators.checks import flag_findings
-from kpisentry.operators.down_sites import count_down_hours, summarize_down_sites
+from kpisentry.operators.down_sites import count_down_hours
 from kpisentry.operators.exclusions import (
     attach_commissioned,
     exclude_deactivated,
@@ -34,14 +34,17 @@ def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> Da
     after each stage: flagged, commissioned, not deactivated, final. All 15
     rows exist, zeros included."""
     flagged = flag_findings(t.exports, t.catalogue)
-    kept = keep_commissioned(flagged, t.site_register, config)
-    not_deact = exclude_deactivated(kept, t.deactivated_entities, config)
+    reg_small = t.register_small(config)
+    kept = keep_commissioned(flagged, t.site_register, config, small=reg_small)
+    not_deact = exclude_deactivated(
+        kept, t.deactivated_entities, config, small=t.deactivated_small(config)
+    )
     final = exclude_unsynced(
         not_deact, t.unsync_flags, config, small=t.unsync_flags_small(config)
     )
     down_counts = count_down_hours(flagged)
-    down_kept = attach_commissioned(down_counts, t.site_register, config)
-    down = summarize_down_sites(flagged, t.site_register, t.deactivated_entities, config)
+    down_kept = attach_commissioned(down_counts, t.site_register, config, small=reg_small)
+    down = t.down_sites(flagged, config)
     counts = (
         _counts(flagged, "flagged")
         .unionByName(_counts(kept, "after_commissioned"))

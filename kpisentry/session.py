@@ -77,6 +77,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def broadcast_when(df: DataFrame, small: bool | None, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when ``small`` (a size proof made by the caller) is
+    true, leave it to a shuffle join when false, and check its size here
+    when the caller has no proof."""
+    if small is None:
+        return broadcast_if_small(df, max_rows)
+    return F.broadcast(df) if small else df
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads at most
+    ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
