@@ -203,19 +203,9 @@ def _label_rows(base: DataFrame) -> DataFrame:
     return base.select("*", F.inline(labels))
 
 
-def summarize_counts(
-    grid_base: DataFrame,
-    hour_counts: DataFrame,
-    findings: DataFrame,
-    down_sites: DataFrame,
-    threshold: int,
-    by: tuple[str, ...] = (),
-) -> DataFrame:
-    """The 17 summary lines per ``by`` group, zeros included.
-
-    grid_base holds one row per group (no columns when ``by`` is empty);
-    every count is a small aggregate joined onto the label grid.
-    """
+def _summary_from(grid_base: DataFrame, hour_counts: DataFrame, counts: DataFrame, threshold: int, by: tuple[str, ...]) -> DataFrame:
+    """Join count rows (``by``, key, n) onto the 17-label grid; the row total
+    and thin-hour count come from the hour counts."""
     total = hour_counts.groupBy(*by).agg(F.sum("n_rows").alias("n")).withColumn(
         "key", F.lit("total")
     )
@@ -225,25 +215,9 @@ def summarize_counts(
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("key", F.lit("coverage"))
     )
-    checks = (
-        findings.groupBy(*by, "tech", "check_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            *by,
-            "n",
-            F.concat_ws(":", F.lit("check"), F.col("tech").cast("string"), "check_name").alias(
-                "key"
-            ),
-        )
-    )
-    downs = (
-        down_sites.groupBy(*by, "tech")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(*by, "n", F.concat_ws(":", F.lit("down"), F.col("tech").cast("string")).alias("key"))
-    )
-    counts = total.unionByName(coverage).unionByName(checks).unionByName(downs)
+    all_counts = total.unionByName(coverage).unionByName(counts.select(*by, "n", "key"))
     grid = _label_rows(grid_base)
-    joined = grid.join(counts, [*by, "key"], "left")
+    joined = grid.join(all_counts, [*by, "key"], "left")
     return joined.select(
         *by,
         F.col("ord").cast("int").alias("ord"),
@@ -252,6 +226,64 @@ def summarize_counts(
     )
 
 
+def _check_key() -> F.Column:
+    return F.concat_ws(":", F.lit("check"), F.col("tech").cast("string"), "check_name")
+
+
+def _down_key() -> F.Column:
+    return F.concat_ws(":", F.lit("down"), F.col("tech").cast("string"))
+
+
+def summarize_counts(
+    grid_base: DataFrame,
+    hour_counts: DataFrame,
+    findings: DataFrame,
+    down_sites: DataFrame,
+    threshold: int,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The 17 summary lines per ``by`` group from final findings and
+    down-site rows, zeros included.
+
+    grid_base holds one row per group (no columns when ``by`` is empty);
+    every count is a small aggregate joined onto the label grid.
+    """
+    checks = findings.groupBy(*by, "tech", "check_name").agg(F.count(F.lit(1)).alias("n"))
+    downs = down_sites.groupBy(*by, "tech").agg(F.count(F.lit(1)).alias("n"))
+    counts = checks.select(*by, "n", _check_key().alias("key")).unionByName(
+        downs.select(*by, "n", _down_key().alias("key"))
+    )
+    return _summary_from(grid_base, hour_counts, counts, threshold, by)
+
+
+def summary_from_stages(
+    grid_base: DataFrame,
+    hour_counts: DataFrame,
+    stages: DataFrame,
+    threshold: int,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The 17 summary lines per ``by`` group from stage counts (final
+    findings c3, final down sites d2), without building finding rows."""
+    counts = stages.select(
+        *by,
+        "tech",
+        "check_name",
+        F.explode(
+            F.array(
+                F.struct(F.col("c3").alias("n"), _check_key().alias("key")),
+                F.when(
+                    F.col("check_name") == "all_down",
+                    F.struct(F.col("d2").alias("n"), _down_key().alias("key")),
+                ),
+            )
+        ).alias("r"),
+    ).where(F.col("r").isNotNull())
+    return _summary_from(
+        grid_base, hour_counts, counts.select(*by, "r.n", "r.key"), threshold, by
+    )
+
+
 def audit_results(
     t: AuditTables, config: AuditConfig = DEFAULT_CONFIG
 ) -> dict[str, DataFrame]:
@@ -263,8 +295,11 @@ def audit_results(
     hour_counts = hour_site_counts(exports)
     coverage = thin_hours(hour_counts, config.coverage_threshold).select("hour_key", "n_sites")
     base = exports.sparkSession.range(1).select()
-    summary = summarize_counts(
-        base, hour_counts, findings, down, config.coverage_threshold
+    from kpisentry.plans.funnel import stage_counts
+
+    # Counted in one pass over the flagged rows, without the finding rows.
+    summary = summary_from_stages(
+        base, hour_counts, stage_counts(t, config, exports=exports), config.coverage_threshold
     )
     return {
         "findings": findings,
@@ -341,16 +376,17 @@ def audit_by_day(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> DataFr
     (lookups whole). Rows without a well-formed hour key belong to no day.
 
     All days are computed in one plan with the day as an extra grouping key,
-    not by a loop over days.
+    not by a loop over days; finding and down-site counts come from one
+    pass of stage counting, with a narrow second scan for the hour counts.
     """
+    from kpisentry.plans.funnel import stage_counts
+
     exports = t.exports.withColumn("day", day_of()).where(F.col("day").isNotNull())
-    flagged = flag_findings(exports.drop("day"), t.catalogue).withColumn("day", day_of())
-    findings = final_findings_from(t, flagged.drop("day"), config).withColumn("day", day_of())
-    down = t.down_sites(flagged, config, by=("day",))
+    stages = stage_counts(t, config, exports=exports.drop("day"), by=("day",))
     hour_counts = hour_site_counts(exports, by=("day",))
     days = exports.select("day").distinct()
-    return summarize_counts(
-        days, hour_counts, findings, down, config.coverage_threshold, by=("day",)
+    return summary_from_stages(
+        days, hour_counts, stages, config.coverage_threshold, by=("day",)
     ).select("day", "ord", "test", "result")
 
 

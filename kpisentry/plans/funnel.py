@@ -27,13 +27,17 @@ from pyspark.sql import functions as F
 from kpisentry.config import CHECK_NAMES, DEFAULT_CONFIG, AuditConfig
 from kpisentry.functions import extract_site_id, present
 from kpisentry.operators.checks import flag_findings
-from kpisentry.plans.audit import TECHS, AuditTables
+from kpisentry.plans.audit import TECHS, AuditTables, day_of
 from kpisentry.session import broadcast_when
 from kpisentry.sources.lookups import deactivated_site_ids, load_site_register
 
 STAGES = ("flagged", "after_commissioned", "after_deactivated", "final")
 
 
+# Grouping columns stage counts can be split by, derived from hour_key.
+_BY = {"day": day_of}
+
+
 def _register_pairs(t: AuditTables, config: AuditConfig) -> DataFrame:
     reg = load_site_register(t.site_register)
     on = {
@@ -55,11 +59,21 @@ def _unsync_matches(t: AuditTables) -> DataFrame:
     )
 
 
-def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per technology and check (and the down-site summary), the row count
-    after each stage: flagged, commissioned, not deactivated, final. All 15
-    rows exist, zeros included; repeated rows count each time."""
-    flagged = flag_findings(t.exports, t.catalogue).withColumn("site_id", extract_site_id("site"))
+def stage_counts(
+    t: AuditTables,
+    config: AuditConfig = DEFAULT_CONFIG,
+    exports: DataFrame | None = None,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per ``by`` group, technology and check, the finding counts after each
+    stage (c0 flagged, c1 commissioned, c2 not deactivated, c3 final) and,
+    on all-down rows, the down-site summary stages (d0 sites flagged, d1
+    after the register, d2 final). ``by`` columns are derived from the
+    findings' hour_key (for example the day)."""
+    rows_in = t.exports if exports is None else exports
+    flagged = flag_findings(rows_in, t.catalogue).withColumn("site_id", extract_site_id("site"))
+    for name in by:
+        flagged = flagged.withColumn(name, _BY[name]())
     reg = broadcast_when(_register_pairs(t, config), t.register_small(config), config.broadcast_max_rows)
     listed = broadcast_when(
         deactivated_site_ids(t.deactivated_entities).select(F.col("site_id").alias("_l_site_id")),
@@ -95,9 +109,9 @@ def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> Da
 
     # Level 1: per tech, check and raw site name (one record per site and
     # task after map-side combining). Level 2 sums it per tech and check,
-    # including the down-site stages, and a generator emits both kinds of
-    # row, so the plan has a single chain of aggregations and one scan.
-    per_site = rows.groupBy("tech", "check_name", "site").agg(
+    # including the down-site stages, so the plan is one chain of
+    # aggregations over one scan.
+    per_site = rows.groupBy(*by, "tech", "check_name", "site").agg(
         F.max(down_eligible.cast("int")).alias("_down"),
         F.count(F.lit(1)).alias("n"),
         F.sum(pairs).alias("n_pairs"),
@@ -107,7 +121,7 @@ def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> Da
         F.first(kept).alias("site_kept"),
     )
     is_down = F.col("_down") == 1
-    level2 = per_site.groupBy("tech", "check_name").agg(
+    return per_site.groupBy(*by, "tech", "check_name").agg(
         F.sum("n").alias("c0"),
         F.sum("n_pairs").alias("c1"),
         F.sum("n_kept").alias("c2"),
@@ -116,6 +130,13 @@ def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> Da
         F.sum(F.when(is_down, F.col("site_pairs"))).alias("d1"),
         F.sum(F.when(is_down, F.col("site_kept"))).alias("d2"),
     )
+
+
+def exclusion_funnel(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per technology and check (and the down-site summary), the row count
+    after each stage: flagged, commissioned, not deactivated, final. All 15
+    rows exist, zeros included; repeated rows count each time."""
+    level2 = stage_counts(t, config)
     check_row = F.struct(
         F.col("check_name").alias("name"), *[F.col(f"c{i}").alias(s) for i, s in enumerate(STAGES)]
     )
