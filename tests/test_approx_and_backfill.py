@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kpisentry import jobs
 from kpisentry.plans import audit
 from kpisentry.plans.audit import AuditTables, day_of, load_audit_tables, write_audit_by_day
+from kpisentry.plans.audit_sql import DAILY_AUDIT_SUMMARY_SQL
 from tests.conftest import duck
 
 
@@ -51,13 +52,23 @@ def test_backfill_day_equals_audit_of_that_day(spark, odd):
     by_day = audit.audit_by_day(t).collect()
     days = sorted({r["day"] for r in by_day})
     assert days
-    for day in days[:2]:
-        only = AuditTables(
-            t.kpi_hourly.where(day_of() == day), t.site_register, t.deactivated_entities, t.unsync_matrix, t.catalogue
+    for day in days:
+        con = duck(odd)
+        con.sql("DROP VIEW kpi_hourly")
+        con.sql(
+            f"CREATE VIEW kpi_hourly AS SELECT * FROM '{odd}/kpi_hourly.parquet' "
+            f"WHERE regexp_full_match(hour_key, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:00:00') "
+            f"AND substr(hour_key, 1, 10) = '{day}'"
         )
-        want = {r["ord"]: r["result"] for r in audit.daily_kpi_audit(only).collect()}
+        want = dict(con.sql(f"SELECT ord, result FROM ({DAILY_AUDIT_SUMMARY_SQL})").fetchall())
         got = {r["ord"]: r["result"] for r in by_day if r["day"] == day}
         assert got == want, day
+    one = AuditTables(
+        t.kpi_hourly.where(day_of() == days[0]), t.site_register, t.deactivated_entities, t.unsync_matrix, t.catalogue
+    )
+    assert {r["ord"]: r["result"] for r in audit.daily_kpi_audit(one).collect()} == {
+        r["ord"]: r["result"] for r in by_day if r["day"] == days[0]
+    }
 
 
 def test_backfill_rerun_replaces_only_its_day(spark, odd):
