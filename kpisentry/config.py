@@ -58,6 +58,23 @@ DEFAULT_CATALOGUE: tuple[tuple[int, str, str, str], ...] = (
 
 KPI_COLUMNS: tuple[str, ...] = tuple(c for _, *cols in DEFAULT_CATALOGUE for c in cols)
 
+# Column headers of the exporter's CSV files and the names used here. The
+# headers are irregular as delivered (a space in the 3G availability header,
+# '(%)' on 3G throughput) and must match exactly.
+EXPORT_HEADER_NAMES: dict[str, str] = {
+    "Time": "hour_key",
+    "SITE": "site",
+    "2G_EGPRS_LLC_THROUGHPUT_IR(Kbps)": "thr_2g",
+    "2G_PAYLOAD_LLC_TOTAL_KBYTE_IR(KB)": "payload_2g",
+    "2G_TCH_AVAILABILITY_IR(%)": "avail_2g",
+    "3G_Throughput_HS_DC_NodeB_kbps_IR(%)": "thr_3g",
+    "3G_PAYLOAD_TOTAL_3G_KBYTE_IR(KB)": "payload_3g",
+    "3G Cell_Avail_Sys_IR(%)": "avail_3g",
+    "4G_Throughput_UE_DL_kbps_IR(Kbps)": "thr_4g",
+    "4G_PAYLOAD_TOTAL_KBYTE_IR(KB)": "payload_4g",
+    "4G_CELL_AVAIL_SYS_IR": "avail_4g",
+}
+
 # Register columns holding the commissioning date of each band.
 SOAC_COLUMNS: tuple[str, ...] = (
     "soac_2g",

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpisentry.config import KPI_COLUMNS
+from kpisentry.config import EXPORT_HEADER_NAMES, KPI_COLUMNS
 from kpisentry.session import broadcast_if_small
 
 EXPORT_COLUMNS = ("line_no", "hour_key", "site", "cell", "region", *KPI_COLUMNS, "received_at")
@@ -147,11 +147,34 @@ def read_export_csv(export_dir: str, spark, max_files: int = 1_000_000) -> DataF
     )
 
 
+def canonical_names(df: DataFrame, names: dict[str, str] = EXPORT_HEADER_NAMES) -> DataFrame:
+    """Rename exporter headers to the names used here; headers a file does
+    not have are ignored, other columns pass through."""
+    present = {old: new for old, new in names.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Union all frames by column name; a column a frame lacks is null there
+    and duplicates stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def read_kpi_csv(export_dir: str, spark) -> DataFrame:
+    """Read a folder of exporter CSV files into export rows: banner skipped,
+    columns aligned by header and renamed to the names used here, every
+    value kept as text."""
+    return canonical_names(read_export_csv(export_dir, spark))
+
+
 def export_csv_roundtrip(spark, export_rows: DataFrame, out_dir: str) -> DataFrame:
     """Write export rows as CSV files and read the folder back; one row per
     distinct (source_file, line_no) with the KPI text as written."""
     write_export_csv(export_rows, out_dir)
-    back = read_export_csv(out_dir, spark)
+    back = read_kpi_csv(out_dir, spark)
     return back.select(
         "source_file",
         F.col("line_no").cast("long").alias("line_no"),

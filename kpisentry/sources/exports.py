@@ -7,12 +7,16 @@ stay distinguishable) and add parsed numbers beside it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpisentry.config import DEFAULT_CONFIG, KPI_COLUMNS, MALFORMED_MARK, AuditConfig
 from kpisentry.functions import extract_site_id, is_missing, parse_number
 
+_log = logging.getLogger(__name__)
+
 
 def is_malformed(df_col: str = "thr_4g"):
     """True when the raw cell contains the malformed '-,' sequence (null is not)."""
@@ -60,6 +64,7 @@ def write_kpi_exports(
     """Write the typed export table as Parquet and report how many malformed
     rows were dropped. A rerun replaces the previous output."""
     n_dropped = count_malformed_rows(kpi_hourly, config)
+    _log.info("dropping %d export rows with a malformed 4G throughput", n_dropped)
     read_kpi_exports(kpi_hourly, config).write.mode("overwrite").parquet(path)
     return {"malformed_dropped": n_dropped}
 

@@ -33,3 +33,27 @@ def test_reader_aligns_layouts_and_skips_banner(spark):
         ("a.csv", "4", "A0002", None, None),
         ("b.csv", "3", "B0001", "7", "99"),
     ]
+
+
+def test_exporter_headers_are_canonicalised(spark):
+    from kpisentry.sources.csv_exports import read_kpi_csv, union_by_name
+
+    root = tempfile.mkdtemp(prefix="csv-headers-")
+    # A made-up export file in the exporter's own header names.
+    with open(os.path.join(root, "kpi_R01N_2023050107_r1.csv"), "w") as f:
+        f.write(
+            "Hourly KPI report\n"
+            "Time,SITE,2G_EGPRS_LLC_THROUGHPUT_IR(Kbps),3G Cell_Avail_Sys_IR(%),EXTRA\n"
+            '2023-05-01 07:00:00,A0123_TOWN,"1,234.5",99,x\n'
+        )
+    df = read_kpi_csv(root, spark)
+    r = df.first()
+    assert (r["hour_key"], r["site"], r["thr_2g"], r["avail_3g"], r["EXTRA"]) == (
+        "2023-05-01 07:00:00",
+        "A0123_TOWN",
+        "1,234.5",
+        "99",
+        "x",
+    )
+    both = union_by_name([df.select("site", "thr_2g"), df.select("site", "avail_3g")])
+    assert both.count() == 2 and set(both.columns) == {"site", "thr_2g", "avail_3g"}
