@@ -505,3 +505,17 @@ def all_down_next_hour_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return fit(t.exports, t.catalogue)
+
+
+def findings_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final findings per technology, check and hour of day."""
+    from kpisentry.operators.reports import findings_hour_of_day_profile as profile
+
+    return profile(_final_with(_tables(spark, tables_dir)))
+
+
+def site_findings_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive hours with final findings per site and technology."""
+    from kpisentry.operators.reports import site_findings_streaks as streaks
+
+    return streaks(_final_with(_tables(spark, tables_dir)))

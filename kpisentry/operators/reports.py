@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpisentry.config import CHECK_NAMES, DEFAULT_CATALOGUE
-from kpisentry.functions import hour_key_is_valid, parse_number
+from kpisentry.functions import hour_key_is_valid, hour_start, parse_number
 from kpisentry.operators.reshape import Catalogue, kpis_by_technology
 
 TECHS = (2, 3, 4)
@@ -133,3 +133,41 @@ def approx_kpi_quantiles(
             )
         ),
     )
+
+
+def findings_hour_of_day_profile(final: DataFrame) -> DataFrame:
+    """Final findings per technology, check and hour of day (well-formed hour
+    keys), with distinct site IDs and the share of that technology and
+    check's findings: busy-hour counter faults and night-time outages look
+    different here."""
+    rows = final.where(hour_key_is_valid("hour_key")).select(
+        "tech", "check_name", "site_id", F.substring("hour_key", 12, 2).cast("int").alias("hour_of_day")
+    )
+    counts = rows.groupBy("tech", "check_name", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("n_findings"),
+        F.count_distinct("site_id").alias("n_sites"),
+    )
+    w = Window.partitionBy("tech", "check_name")
+    return counts.withColumn("share", F.col("n_findings") / F.sum("n_findings").over(w))
+
+
+def site_findings_streaks(final: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive hours in which a site ID has at least one
+    final finding (any check) on a technology, with the findings in the run.
+    The partial-fault counterpart of outage episodes; a run is found as
+    gaps-and-islands over hours already reduced to one row per site and
+    hour."""
+    per_hour = (
+        final.where(F.col("site_id").isNotNull() & hour_key_is_valid("hour_key"))
+        .groupBy("site_id", "tech", "hour_key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_hour_no", (F.unix_timestamp(hour_start("hour_key")) / 3600).cast("long"))
+    )
+    w = Window.partitionBy("site_id", "tech").orderBy("_hour_no")
+    islands = per_hour.withColumn("_island", F.col("_hour_no") - F.row_number().over(w))
+    return islands.groupBy("site_id", "tech", "_island").agg(
+        F.min("hour_key").alias("start_hour"),
+        F.max("hour_key").alias("end_hour"),
+        F.count(F.lit(1)).alias("n_hours"),
+        F.sum("n").alias("n_findings"),
+    ).drop("_island")

@@ -340,3 +340,30 @@ down AS (
 SELECT site_id, CAST(tech AS INTEGER) AS tech, min(hour_key) AS start_hour, max(hour_key) AS end_hour, count(*) AS n_hours
 FROM down GROUP BY site_id, tech, island
 """
+
+FINDINGS_HOUR_OF_DAY_PROFILE_SQL = with_audit(
+    f"""
+SELECT tech, check_name, hour_of_day, n_findings, n_sites,
+       n_findings / sum(n_findings) OVER (PARTITION BY tech, check_name) AS share
+FROM (
+  SELECT tech, check_name, CAST(substr(hour_key, 12, 2) AS INTEGER) AS hour_of_day,
+         count(*) AS n_findings, count(DISTINCT site_id) AS n_sites
+  FROM final_findings WHERE {valid_hour('hour_key')} GROUP BY ALL
+)
+"""
+)
+
+SITE_FINDINGS_STREAKS_SQL = with_audit(
+    f"""
+SELECT site_id, tech, min(hour_key) AS start_hour, max(hour_key) AS end_hour,
+       count(*) AS n_hours, sum(n) AS n_findings
+FROM (
+  SELECT *, epoch(CAST(hour_key AS TIMESTAMP)) / 3600
+            - row_number() OVER (PARTITION BY site_id, tech ORDER BY hour_key) AS island
+  FROM (
+    SELECT site_id, tech, hour_key, count(*) AS n FROM final_findings
+    WHERE site_id IS NOT NULL AND {valid_hour('hour_key')} GROUP BY ALL
+  )
+) GROUP BY site_id, tech, island
+"""
+)

@@ -49,6 +49,8 @@ CASES = [
     (jobs.network_hourly_kpi, rs.NETWORK_HOURLY_KPI_SQL),
     (jobs.site_hour_of_day_baseline, rs.SITE_HOUR_OF_DAY_BASELINE_SQL),
     (jobs.outage_episodes, rs.OUTAGE_EPISODES_SQL),
+    (jobs.findings_hour_of_day_profile, rs.FINDINGS_HOUR_OF_DAY_PROFILE_SQL),
+    (jobs.site_findings_streaks, rs.SITE_FINDINGS_STREAKS_SQL),
 ]
 
 
