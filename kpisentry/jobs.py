@@ -421,8 +421,10 @@ def streaming_site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "streaming_coverage")
     out, ck = os.path.join(base, "coverage"), os.path.join(base, "checkpoint")
     stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
-    start_coverage_stream(stream, out, ck, DEFAULT_CONFIG.coverage_threshold, 6.0).awaitTermination()
-    return current_coverage(spark, out).select("hour_key", "n_sites", "thin")
+    start_coverage_stream(stream, out, ck, 6.0).awaitTermination()
+    return current_coverage(spark, out, DEFAULT_CONFIG.coverage_threshold).select(
+        "hour_key", "n_sites", "thin"
+    )
 
 
 def streaming_down_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,14 +446,14 @@ def late_file_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per export file landing more than 6 hours after its hour."""
     import os
 
-    from kpisentry.streaming.counters import LATE_FILE_OUTPUT, start_late_file_stream
-    from kpisentry.streaming.landing import read_landing_stream, read_or_empty
+    from kpisentry.streaming.counters import current_alerts, start_late_file_stream
+    from kpisentry.streaming.landing import read_landing_stream
 
     base = work_dir(spark, "late_files")
     out, ck = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
     stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
     start_late_file_stream(stream, out, ck, 6.0).awaitTermination()
-    return read_or_empty(spark, out, LATE_FILE_OUTPUT)
+    return current_alerts(spark, out)
 
 
 def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

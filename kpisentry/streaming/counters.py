@@ -3,20 +3,19 @@ one alert per export file that lands late."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpisentry.config import DEFAULT_CATALOGUE
 from kpisentry.functions import file_hour_label
 from kpisentry.operators.checks import check_conditions
 from kpisentry.operators.reshape import Catalogue, kpis_by_technology
+from kpisentry.session import checkpoint_root
 from kpisentry.sources.exports import drop_malformed_rows
-from kpisentry.streaming.landing import latest_per_key, read_batches, write_batch
+from kpisentry.streaming.landing import latest_per_key, read_batches, read_or_empty, write_batch
 
 DOWN_COUNTS_OUTPUT = "tech int, site string, n_hours long"
 
@@ -57,78 +56,64 @@ def current_down_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 LATE_FILE_OUTPUT = (
     "source_file string, region string, file_hour string, received_at timestamp, hours_late double"
 )
-LATE_FILE_STATE = "seen boolean"
-
-
-def _late_file_alert(limit_hours: float, retention_ms: int):
-    def alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (source_file,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        first = pdf["received_at"].min()
-        region = pdf["region"].dropna()
-        hour_start = pdf["file_hour_start"].iloc[0]
-        first_ms = int(pd.Timestamp(first).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(max(first_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
-        if pd.isna(hour_start):
-            return
-        hours_late = (first - (hour_start + pd.Timedelta(hours=1))).total_seconds() / 3600.0
-        if hours_late > limit_hours:
-            yield pd.DataFrame(
-                {
-                    "source_file": [source_file],
-                    "region": [region.iloc[0] if len(region) else None],
-                    "file_hour": [pdf["file_hour"].iloc[0]],
-                    "received_at": [first],
-                    "hours_late": [hours_late],
-                }
-            )
-
-    return alert
-
-
-def late_file_alerts(stream: DataFrame, limit_hours: float = 6.0, retention_days: int = 30) -> DataFrame:
-    """One alert per export file whose first row lands more than
-    ``limit_hours`` after its hour ended (the hour comes from the file name).
+FILES_SCHEMA = "source_file string, batch_id bigint"
+
+
+def late_files_batch(batch: DataFrame, batch_id: int, out_dir: str, limit_hours: float) -> None:
+    """Record the files first seen in this batch and alert the late ones.
 
-    Files are remembered as streaming state for ``retention_days`` after
-    their first row, so a reloaded file does not alert again. Only three
-    narrow columns reach the Python step.
+    Each file is reduced by Spark to its first arrival and region (combined
+    on the map side, so a large file costs one record per task). Files
+    already recorded by earlier batches are dropped, so a reloaded file
+    never alerts twice; a replayed batch overwrites its own partitions.
+    Since the stream is read in arrival order, a file's first batch holds
+    its earliest arrival.
     """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    files_dir = os.path.join(out_dir, "files")
     label = file_hour_label("source_file")
-    rows = stream.select(
+    firsts = batch.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"),
+        F.min("region").alias("region"),
+    )
+    seen = read_or_empty(spark, files_dir, FILES_SCHEMA).where(F.col("batch_id") < batch_id)
+    new = firsts.join(seen, "source_file", "left_anti").checkpoint(eager=True)
+    new.select("source_file").write.mode("overwrite").parquet(
+        os.path.join(files_dir, f"batch_id={batch_id}")
+    )
+    file_start = F.to_timestamp(label, "yyyyMMddHH")
+    hours_late = (
+        F.unix_micros("received_at") - F.unix_micros(file_start + F.expr("INTERVAL 1 HOUR"))
+    ) / 3.6e9
+    alerts = new.select(
         "source_file",
         "region",
-        "received_at",
         label.alias("file_hour"),
-        F.to_timestamp(label, "yyyyMMddHH").alias("file_hour_start"),
-    ).withWatermark("received_at", "0 seconds")
-    return rows.groupBy("source_file").applyInPandasWithState(
-        _late_file_alert(limit_hours, retention_days * 86_400_000),
-        LATE_FILE_OUTPUT,
-        LATE_FILE_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+        "received_at",
+        hours_late.alias("hours_late"),
+    ).where(F.col("hours_late") > limit_hours)
+    alerts.write.mode("overwrite").parquet(os.path.join(out_dir, "alerts", f"batch_id={batch_id}"))
 
 
 def start_late_file_stream(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, limit_hours: float = 6.0
 ) -> StreamingQuery:
-    """Alerts go to a Parquet file sink: exactly once, even across restarts."""
+    """One alert per export file whose first row lands more than
+    ``limit_hours`` after its hour ended (the hour comes from the file
+    name); alerts are written exactly once, even across restarts."""
     return (
-        late_file_alerts(stream, limit_hours)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_dir)
+        stream.select("source_file", "region", "received_at")
+        .writeStream.foreachBatch(
+            lambda df, batch_id: late_files_batch(df, batch_id, out_dir, limit_hours)
+        )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_or_empty(
+        spark, os.path.join(out_dir, "alerts"), f"{LATE_FILE_OUTPUT}, batch_id bigint"
+    ).drop("batch_id")

@@ -5,84 +5,70 @@ no later than the hour's end plus the allowed lateness; later rows are
 ignored. That rule is per row, so the result does not depend on how the
 stream is split into batches.
 
-Each hour's distinct raw site names are kept as streaming state (bounded by
-the number of sites, not by the number of rows). Every batch emits the
-current count of the hours it touched; once the stream's time (the latest
-arrival seen) passes an hour's deadline, the hour is emitted as final and
-its state is dropped.
+State is a table of distinct (hour, raw site name) pairs. Each micro-batch
+is reduced by Spark to its distinct pairs (map-side combined, so a hot hour
+or site costs one record per task), pairs already recorded by earlier
+batches are removed by an anti join restricted to the batch's days, and the
+new pairs are written as the batch's own partition. A replayed batch
+overwrites that partition, so restarts neither lose nor repeat pairs. The
+count of an hour is final once the stream's time (the latest arrival seen)
+has passed the hour's deadline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpisentry.functions import hour_key_is_valid, hour_start
 from kpisentry.sources.exports import drop_malformed_rows
-from kpisentry.streaming.landing import latest_per_key, read_batches, write_batch
+from kpisentry.streaming.landing import read_or_empty
 
-COVERAGE_OUTPUT = "hour_key string, n_sites long, thin boolean, final boolean"
-COVERAGE_STATE = "sites array<string>, deadline_ms long"
+PAIRS_SCHEMA = "hour_key string, site string, deadline timestamp, batch_id bigint, day string"
+PROGRESS_SCHEMA = "latest_arrival timestamp, batch_id bigint"
 
 
-def counted_rows(stream: DataFrame, lateness_hours: float) -> DataFrame:
+def counted_rows(rows: DataFrame, lateness_hours: float) -> DataFrame:
     """Export rows that count for coverage: well-formed hour key, not later
     than hour start + 1 hour + lateness."""
-    rows = drop_malformed_rows(stream).where(hour_key_is_valid("hour_key"))
+    rows = drop_malformed_rows(rows).where(hour_key_is_valid("hour_key"))
     deadline = hour_start("hour_key") + F.make_dt_interval(
         secs=F.lit(3600.0 * (1.0 + lateness_hours))
     )
     return rows.where(F.col("received_at") <= deadline).select(
-        "hour_key",
-        "site",
-        "received_at",
-        F.unix_millis(deadline).alias("deadline_ms"),
+        "hour_key", "site", "received_at", deadline.alias("deadline")
     )
 
 
-def _coverage_update(threshold: int):
-    def update(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        (hour_key,) = key
-        if state.hasTimedOut:
-            sites, _ = state.get
-            state.remove()
-            n = len(sites)
-            yield pd.DataFrame(
-                {"hour_key": [hour_key], "n_sites": [n], "thin": [n <= threshold], "final": [True]}
-            )
-            return
-        sites = set(state.get[0]) if state.exists else set()
-        deadline = state.get[1] if state.exists else None
-        for pdf in batches:
-            sites.update(pdf["site"].dropna().tolist())
-            if deadline is None and len(pdf):
-                deadline = int(pdf["deadline_ms"].iloc[0])
-        state.update((sorted(sites), deadline))
-        state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-        n = len(sites)
-        yield pd.DataFrame(
-            {"hour_key": [hour_key], "n_sites": [n], "thin": [n <= threshold], "final": [False]}
-        )
-
-    return update
-
-
-def site_coverage_updates(stream: DataFrame, threshold: int = 10_900, lateness_hours: float = 6.0) -> DataFrame:
-    """Streaming per-hour site counts (update rows, then one final row)."""
-    rows = counted_rows(stream, lateness_hours).withWatermark("received_at", "0 seconds")
-    return rows.groupBy("hour_key").applyInPandasWithState(
-        _coverage_update(threshold),
-        COVERAGE_OUTPUT,
-        COVERAGE_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
+def coverage_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: float) -> None:
+    """Record the batch's new (hour, site) pairs and its latest arrival."""
+    spark = batch.sparkSession
+    pairs_dir = os.path.join(out_dir, "pairs")
+    pairs = (
+        counted_rows(batch, lateness_hours)
+        .select("hour_key", "site", "deadline")
+        .distinct()
+        .withColumn("day", F.substring("hour_key", 1, 10))
+    )
+    days = pairs.select("day").distinct()
+    seen = (
+        read_or_empty(spark, pairs_dir, PAIRS_SCHEMA)
+        .where(F.col("batch_id") < batch_id)
+        .join(days, "day", "left_semi")
+    )
+    cond = (pairs["hour_key"] == seen["hour_key"]) & pairs["site"].eqNullSafe(seen["site"])
+    fresh = pairs.join(seen, cond, "left_anti")
+    (
+        fresh.repartition("day")
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(os.path.join(pairs_dir, f"batch_id={batch_id}"))
+    )
+    batch.agg(F.max("received_at").alias("latest_arrival")).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "progress", f"batch_id={batch_id}")
     )
 
 
@@ -90,19 +76,31 @@ def start_coverage_stream(
     stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    threshold: int = 10_900,
     lateness_hours: float = 6.0,
 ) -> StreamingQuery:
     return (
-        site_coverage_updates(stream, threshold, lateness_hours)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, out_dir))
+        stream.writeStream.foreachBatch(
+            lambda df, batch_id: coverage_batch(df, batch_id, out_dir, lateness_hours)
+        )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_coverage(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest count of every hour seen so far (final or not yet)."""
-    return latest_per_key(read_batches(spark, out_dir, COVERAGE_OUTPUT), ["hour_key"])
+def current_coverage(spark: SparkSession, out_dir: str, threshold: int = 10_900) -> DataFrame:
+    """Per hour with a counted row: distinct non-null raw site names, whether
+    the hour is thin, and whether its count is final."""
+    pairs = read_or_empty(spark, os.path.join(out_dir, "pairs"), PAIRS_SCHEMA)
+    latest = read_or_empty(spark, os.path.join(out_dir, "progress"), PROGRESS_SCHEMA).select(
+        F.max("latest_arrival")
+    ).scalar()
+    per_hour = pairs.groupBy("hour_key").agg(
+        F.count("site").alias("n_sites"), F.max("deadline").alias("_deadline")
+    )
+    return per_hour.select(
+        "hour_key",
+        "n_sites",
+        (F.col("n_sites") <= threshold).alias("thin"),
+        F.coalesce(F.col("_deadline") < latest, F.lit(False)).alias("final"),
+    )

@@ -4,6 +4,7 @@ result is compared with the reference SQL over the whole table."""
 
 import os
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from kpisentry.plans.audit import load_audit_tables
 from kpisentry.streaming import streaming_sql as sq
 from kpisentry.streaming.coverage import current_coverage, start_coverage_stream
 from kpisentry.streaming.counters import (
-    LATE_FILE_OUTPUT,
+    current_alerts,
     current_down_counts,
     start_down_counts_stream,
     start_late_file_stream,
@@ -75,13 +76,19 @@ def test_streaming_down_counts(spark, odd, landing):
 
 def test_streaming_coverage(spark, odd, landing):
     out = _run_twice(spark, landing, start_coverage_stream, "coverage")
-    df = current_coverage(spark, out).select("hour_key", "n_sites", "thin")
-    assert_same_rows(df, duck(odd), sq.STREAMING_SITE_COVERAGE_SQL)
+    full = current_coverage(spark, out)
+    assert_same_rows(full.select("hour_key", "n_sites", "thin"), duck(odd), sq.STREAMING_SITE_COVERAGE_SQL)
+    # An hour is final once its deadline (hour end + 6 h) lies before the
+    # latest arrival seen.
+    latest = duck(odd).sql("SELECT max(received_at) FROM kpi_hourly").fetchall()[0][0]
+    for r in full.collect():
+        start = datetime.strptime(r["hour_key"], "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+        assert r["final"] == (start + timedelta(hours=7) < latest), r["hour_key"]
 
 
 def test_late_file_alerts_once(spark, odd, landing):
     out = _run_twice(spark, landing, start_late_file_stream, "late")
-    df = read_or_empty(spark, out, LATE_FILE_OUTPUT)
+    df = current_alerts(spark, out)
     assert_same_rows(df, duck(odd), sq.LATE_FILE_ALERTS_SQL)
 
 
