@@ -521,3 +521,11 @@ def site_findings_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kpisentry.operators.reports import site_findings_streaks as streaks
 
     return streaks(_final_with(_tables(spark, tables_dir)))
+
+
+def counter_throughput_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether vendor counters show traffic where the export reports none."""
+    from kpisentry.operators.counters import counter_throughput_consistency as consistency
+
+    counters = vd.read_vendor_counters(read_table(spark, tables_dir, "vendor_counters"))
+    return consistency(_final_with(_tables(spark, tables_dir)), counters)

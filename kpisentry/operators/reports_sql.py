@@ -5,6 +5,7 @@ tables; the tests compare it with the Spark operator of the same name."""
 from __future__ import annotations
 
 from kpisentry.config import KPI_COLUMNS
+from kpisentry.sources.sources_sql import VENDOR_COUNTERS_CTE
 from kpisentry.plans.audit_sql import (
     dead,
     missing,
@@ -367,3 +368,27 @@ FROM (
 ) GROUP BY site_id, tech, island
 """
 )
+
+
+def _counter_kbps_sql(v: str) -> str:
+    return f"CASE WHEN {v}_dl_active_ms > 0 THEN {v}_dl_volume_kbyte * 8 / ({v}_dl_active_ms / 1000) END"
+
+
+COUNTER_THROUGHPUT_CONSISTENCY_SQL = with_audit(
+    f"""
+SELECT f.tech,
+       CASE WHEN c.n_nodes IS NULL THEN 'no_counters'
+            WHEN coalesce(c.counter_kbps > 0, false) THEN 'counters_show_traffic'
+            ELSE 'counters_idle' END AS verdict,
+       count(*) AS n_findings, count(DISTINCT f.site_id) AS n_sites, max(c.counter_kbps) AS max_counter_kbps
+FROM (SELECT * FROM final_findings WHERE tech IN (2, 4) AND check_name = 'throughput') f
+LEFT JOIN (
+  SELECT CASE tech WHEN '2G' THEN 2 WHEN '4G' THEN 4 END AS tech_n, site_id, hour_key,
+         count(*) AS n_nodes,
+         max(greatest({_counter_kbps_sql('va')}, {_counter_kbps_sql('vb')}, {_counter_kbps_sql('vc')})) AS counter_kbps
+  FROM counters GROUP BY ALL
+) c ON f.tech = c.tech_n AND f.site_id = c.site_id AND f.hour_key = c.hour_key
+GROUP BY 1, 2
+""",
+    VENDOR_COUNTERS_CTE.strip(),
+)
