@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpisentry.config import DEFAULT_CONFIG, KPI_COLUMNS
+from kpisentry.config import DEFAULT_CONFIG
 from kpisentry import functions as fn
 from kpisentry.operators import checks as chk
 from kpisentry.operators.coverage import check_site_coverage as _coverage

@@ -26,7 +26,7 @@ from kpisentry.config import CHECK_NAMES, DEFAULT_CONFIG, SOAC_COLUMNS, AuditCon
 from kpisentry.functions import hour_key_is_valid
 from kpisentry.operators.checks import flag_findings
 from kpisentry.operators.coverage import hour_site_counts, thin_hours
-from kpisentry.operators.down_sites import DOWN_SITE_COLUMNS, summarize_down_sites
+from kpisentry.operators.down_sites import summarize_down_sites
 from kpisentry.operators.exclusions import (
     FINAL_COLUMNS,
     exclude_deactivated,
@@ -144,12 +144,6 @@ def load_audit_tables(spark: SparkSession, tables_dir: str) -> AuditTables:
     )
 
 
-def commissioned_findings(
-    t: AuditTables, flagged: DataFrame, config: AuditConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    return keep_commissioned(flagged, t.site_register, config)
-
-
 def final_findings_from(
     t: AuditTables,
     flagged: DataFrame,
