@@ -44,25 +44,25 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Private folders of local sessions that have no spark.checkpoint.dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset (a local session, as in tests) a fresh temporary folder is
-    made and set; on a cluster the setting must name a shared file system.
+    When it is unset on a local session (as in tests) a fresh temporary
+    folder serves instead; on a cluster the setting must name a shared file
+    system, and its absence is an error.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="kpisentry-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="kpisentry-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -1,6 +1,5 @@
 import math
 import os
-import tempfile
 from datetime import timezone
 
 import duckdb
@@ -20,13 +19,9 @@ TABLES = (
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="kpisentry-tests-")
-    session = build_session(
-        master="local[4]",
-        app_name="kpisentry-tests",
-        shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")},
-    )
+    # The checkpoint folder comes from the session's settings; without one,
+    # the library falls back to a private temporary folder.
+    session = build_session(master="local[4]", app_name="kpisentry-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
