@@ -7,6 +7,7 @@ from kpisentry.operators.exclusions import (
     keep_commissioned,
 )
 
+# Findings, register rows, entities and flags below are made up for the tests.
 FINDING = "check_name string, tech int, source_file string, line_no bigint, hour_key string, site string, thr string, payload string, avail string"
 REGISTER = "site_id string, soac_2g string, soac_u2100 string, soac_u900 string, soac_l1800 string, soac_l2600 string, soac_l900 string"
 HOUR = "2023-05-01 07:00:00"

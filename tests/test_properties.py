@@ -39,6 +39,7 @@ def test_parse_ignores_padding_and_commas(spark, values):
         assert r["a"] == r["b"] == r["c"]
 
 
+# Generated KPI cells, made up for the test: missing tokens, junk, numbers.
 _cells = st.one_of(
     st.none(),
     st.sampled_from(["", "N/A", "NULL", "nan", "ERR", "1d", "-,5", " 0 ", "0", "-1", "40.96", "40.97"]),

@@ -13,7 +13,7 @@ from kpisentry.functions import (
 )
 from kpisentry.operators.checks import flag_findings
 
-# (thr, payload, avail, checks expected to fire for 2G)
+# Made-up KPI cells: (thr, payload, avail, checks expected to fire for 2G).
 RULE_CASES = [
     ("5000", "100", "100", set()),
     (None, "100", "100", {"throughput"}),
