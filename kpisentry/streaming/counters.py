@@ -82,7 +82,8 @@ def late_files_batch(batch: DataFrame, batch_id: int, out_dir: str, limit_hours:
     new.select("source_file").write.mode("overwrite").parquet(
         os.path.join(files_dir, f"batch_id={batch_id}")
     )
-    file_start = F.to_timestamp(label, "yyyyMMddHH")
+    # File hours are UTC, whatever the session's time zone.
+    file_start = F.to_timestamp(F.concat(label, F.lit("Z")), "yyyyMMddHHX")
     hours_late = (
         F.unix_micros("received_at") - F.unix_micros(file_start + F.expr("INTERVAL 1 HOUR"))
     ) / 3.6e9
