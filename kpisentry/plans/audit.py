@@ -35,9 +35,9 @@ from kpisentry.operators.exclusions import (
 )
 from kpisentry.operators.reshape import Catalogue, catalogue_from_table
 from kpisentry.sources.exports import drop_malformed_rows
-from kpisentry.session import fits
 from kpisentry.sources.lookups import (
     deactivated_site_ids,
+    hour_columns,
     load_site_register,
     load_unsync_flags,
     unsync_flags_fit,
@@ -86,19 +86,36 @@ class AuditTables:
         return load_unsync_flags(self.unsync_matrix)
 
     # Size proofs for broadcasting the lookups, made once per set of tables
-    # (each is one small job) and shared by every join of a run.
+    # (one small job for all three) and shared by every join of a run.
 
     @cached_property
+    def _fits(self) -> dict[str, bool]:
+        """All three proofs from one job: each lookup contributes at most
+        bound + 1 rows (the unsync matrix bounded by rows x hour columns)."""
+        cap = DEFAULT_CONFIG.broadcast_max_rows
+        n_cols = max(1, len(hour_columns(self.unsync_matrix)))
+        caps = {"register": cap, "deactivated": cap, "unsync": cap // n_cols}
+        sides = {
+            "register": load_site_register(self.site_register).select("site_id"),
+            "deactivated": deactivated_site_ids(self.deactivated_entities),
+            "unsync": self.unsync_matrix.select("site"),
+        }
+        parts = [df.limit(caps[k] + 1).select(F.lit(k).alias("k")) for k, df in sides.items()]
+        probe = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        counts = {r["k"]: r["n"] for r in probe.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return {k: counts.get(k, 0) <= caps[k] for k in caps}
+
+    @property
     def _register_fits(self) -> bool:
-        return fits(load_site_register(self.site_register), DEFAULT_CONFIG.broadcast_max_rows)
+        return self._fits["register"]
 
-    @cached_property
+    @property
     def _deactivated_fits(self) -> bool:
-        return fits(deactivated_site_ids(self.deactivated_entities), DEFAULT_CONFIG.broadcast_max_rows)
+        return self._fits["deactivated"]
 
-    @cached_property
+    @property
     def _unsync_fits(self) -> bool:
-        return unsync_flags_fit(self.unsync_matrix, DEFAULT_CONFIG.broadcast_max_rows)
+        return self._fits["unsync"]
 
     def _proof(self, name: str, config: AuditConfig) -> bool | None:
         if config.broadcast_max_rows != DEFAULT_CONFIG.broadcast_max_rows:
