@@ -11,11 +11,10 @@ Signatures are cut into bands; documents that share a band are candidates, and
 each candidate pair is verified on the phrases themselves. At the threshold of
 0.8, twenty bands of four miss a pair with a probability of 3 in 100,000.
 
-Copies of the same words count as one document here. In a bucket of many
-documents, all are compared with one of them first; documents already known to
-be in one class need no further comparison, so a large group of near copies
-costs a few comparisons per document instead of all pairs. What is left (pairs
-of a bucket that are in different classes) is compared in full.
+Copies of the same words count as one document here. In each bucket, all are
+first compared with one of them, which settles most groups. Buckets that still
+hold several classes are compared in full: small ones pair by pair, large ones
+in tiles of a bounded size that return a few links instead of all pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +37,10 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
 _SLICE_BYTES = 8 << 20
-_PAIRS_PER_ROW = 4
+# Buckets of up to so many texts are compared pair by pair, others tile by tile.
+_FEW = 32
+_TILE = 512
+_VOCABULARY = 4096
 _NODE = "struct<id:long,content:long,size:long>"
 
 
@@ -159,11 +161,6 @@ def _phrase_lists(texts: DataFrame) -> DataFrame:
     return lists.select(F.struct("id", "content", "size").alias("node"), "phrases")
 
 
-def _may_match(a: Column, b: Column, similarity: float) -> Column:
-    """False where the numbers of phrases alone rule out the similarity."""
-    return F.least(a, b) >= similarity * F.greatest(a, b)
-
-
 def _verified(pairs: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose multisets of phrases overlap enough."""
     left = lists.select(F.col("node").alias("a"), F.col("phrases").alias("phrases_a"))
@@ -231,44 +228,85 @@ def near_duplicate_classes(
 
 def _link(buckets: DataFrame, lists: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of all candidates that are linked to a smaller one."""
-    pairs = buckets.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    links, tries, before = None, 0, float("inf")
-    while True:
-        pairs = pairs.filter(_may_match(F.col("a.size"), F.col("b.size"), similarity)).distinct()
-        found = scratch.saved(_verified(pairs, lists, similarity))
-        links = found if links is None else links.union(found)
-        classes = connected_components(links, scratch)
-        if tries < 0:
-            return classes
-        tries += 1
-        open_ = (
-            buckets.select("bucket", "node")
-            .join(classes, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-        )
-        # Pairs of a bucket in different classes: half of (all squared - each class squared).
-        own = open_.groupBy("bucket", "root").agg(F.count("*").cast("double").alias("n"))
-        crowds = own.groupBy("bucket").agg(
-            F.sum("n").alias("all"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
-        )
-        crowds = crowds.filter("pairs > 0")
-        total = crowds.agg(F.sum("pairs").alias("pairs"), F.sum("all").alias("rows")).first()
-        if not total.pairs:
-            return classes
-        open_ = open_.join(crowds.select("bucket"), "bucket")
-        if total.pairs <= _PAIRS_PER_ROW * total.rows or total.pairs > before / 2:
-            other = open_.select("bucket", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = open_.join(other, "bucket").filter("node < b AND root != other").select(F.col("node").alias("a"), "b")
-            tries = -1
-        else:  # compare all with another member first: most of a large group then falls into one class
-            before = total.pairs
-            draw = F.struct(F.xxhash64("node", F.lit(tries)).alias("draw"), "node", "root")
-            leaders = open_.groupBy("bucket").agg(F.min(draw).alias("leader"))
-            pairs = (
-                open_.join(leaders, "bucket")
-                .filter("root != leader.root")
-                .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-            )
+    stars = buckets.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    stars = scratch.saved(_verified(_plausible(stars, similarity), lists, similarity))
+    classes = connected_components(stars, scratch)
+
+    rest = buckets.select("bucket", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    crowds = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+    rest = scratch.saved(rest.join(crowds.filter("least != most").select("bucket", "n"), "bucket"))
+
+    few = rest.filter(F.col("n") <= _FEW)
+    other = few.select("bucket", F.col("node").alias("b"), F.col("root").alias("other"))
+    pairs = few.join(other, "bucket").filter("node < b AND root != other").select(F.col("node").alias("a"), "b")
+    found = _verified(_plausible(pairs, similarity), lists, similarity)
+    found = scratch.saved(found.union(_linked_in_tiles(rest.filter(F.col("n") > _FEW), lists, similarity)))
+    return connected_components(stars.union(found), scratch)
+
+
+def _plausible(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs whose numbers of phrases do not rule out the similarity."""
+    a, b = F.col("a.size"), F.col("b.size")
+    return pairs.filter(F.least(a, b) >= similarity * F.greatest(a, b)).distinct()
+
+
+def _linked_in_tiles(members: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
+    """Links between classes (``root``) that share a crowded bucket.
+
+    The members of a bucket are dealt into tiles of a bounded size. Each pair
+    of tiles is one small task that counts all common phrases by a matrix
+    product and returns only links that join two classes.
+    """
+    tiles = F.ceil(F.col("n") / _TILE)
+    own = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+    spread = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    spread = spread.select(
+        "bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "root"
+    ).join(lists, "node")
+
+    def link(group: pa.Table) -> pa.Table:
+        tile, low, high = group["tile"].to_numpy(), group["low"][0].as_py(), group["high"][0].as_py()
+        rows, columns = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        listed = group["phrases"].combine_chunks()
+        sizes = np.diff(listed.offsets.to_numpy())
+        both = common_counts(listed.flatten().to_numpy(), sizes, rows, columns)
+        alike = both >= similarity * (sizes[rows][:, None] + sizes[columns][None, :] - both)
+        root = pa.array([str(r) for r in group["root"].to_pylist()]).dictionary_encode().indices.to_numpy()
+        a, b = np.nonzero(alike & (root[rows][:, None] != root[columns][None, :]))
+        a, b = rows[a], columns[b]
+        _, first = np.unique(np.stack([root[a], root[b]], 1), axis=0, return_index=True)
+        joined, kept = list(range(len(group))), []
+
+        def top(x: int) -> int:
+            while joined[x] != x:
+                joined[x] = x = joined[joined[x]]
+            return x
+
+        for i in first:
+            x, y = top(int(root[a[i]])), top(int(root[b[i]]))
+            if x != y:
+                joined[x] = y
+                kept.append(i)
+        return pa.table({"a": group["node"].take(pa.array(a[kept])), "b": group["node"].take(pa.array(b[kept]))})
+
+    return spread.groupBy("bucket", "low", "high").applyInArrow(link, f"a {_NODE}, b {_NODE}")
+
+
+def common_counts(flat: np.ndarray, sizes: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many entries each list of ``rows`` has in common with each of ``columns``; no list repeats an entry."""
+    _, entry, uses = np.unique(flat, return_inverse=True, return_counts=True)
+    number = np.cumsum(uses > 1) - 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)[uses[entry] > 1]
+    entry = number[entry[uses[entry] > 1]]
+    order = np.argsort(entry, kind="stable")
+    owner, entry = owner[order], entry[order]
+    both = np.zeros((len(rows), len(columns)), np.float32)
+    for low in range(0, int(entry[-1]) + 1 if len(entry) else 0, _VOCABULARY):
+        own = slice(*np.searchsorted(entry, [low, low + _VOCABULARY]))
+        has = np.zeros((len(sizes), _VOCABULARY), np.float32)
+        has[owner[own], entry[own] - low] = 1
+        both += has[rows] @ has[columns].T
+    return both.astype(np.int64)
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
