@@ -29,8 +29,8 @@ WORD_BITS = 16
 STEPS = 16
 RANK = 8
 EPOCHS = 12
-_LEAST_STEPS = 750
-_BATCH = 256
+_LEAST_STEPS = 500
+_MOST_IN_BATCH = 256
 _SLICE_BYTES = 4 << 20
 _LINES = byte_class(b"\n")
 
@@ -139,10 +139,11 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: in
         model.factors[:] = 0
         return model
     seen = np.full((N_FEATURES, RANK + 1), 1e-4, np.float32)
-    for _ in range(max(EPOCHS, _LEAST_STEPS * _BATCH // len(texts))):
+    size = min(_MOST_IN_BATCH, max(16, len(texts) // 10))
+    for _ in range(max(EPOCHS, _LEAST_STEPS * size // len(texts))):
         order = rng.permutation(len(texts))
-        for lo in range(0, len(order), _BATCH):
-            batch = order[lo : lo + _BATCH]
+        for lo in range(0, len(order), size):
+            batch = order[lo : lo + size]
             sizes = np.array([len(texts[i][0]) for i in batch])
             bounds = np.concatenate([[0], np.cumsum(sizes)])
             index, value = (np.concatenate([texts[i][j] for i in batch]) for j in (0, 1))
