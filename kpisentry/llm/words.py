@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-_HASH_SLICE = 1 << 22
+_HASH_SLICE = 1 << 19
 
 
 def byte_class(excluded: bytes) -> np.ndarray:
