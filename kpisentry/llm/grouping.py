@@ -6,6 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_BYTES = 8 << 20
+_NO_ID = (1 << 63) - 1
+
+
+def group_count(docs: DataFrame, text_column: str, group_bytes: int = GROUP_BYTES) -> int:
+    """How many groups of about ``group_bytes`` of text the documents make."""
+    return (docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // group_bytes + 1
+
+
+def part_of(identity: Column, parts: int) -> Column:
+    """The group of a document, from its id alone; documents without an id share one with the largest id."""
+    return F.pmod(F.xxhash64(F.coalesce(identity, F.lit(_NO_ID))), F.lit(parts)).cast("long")
 
 
 def others(docs: DataFrame, taken: list[str]) -> Column:
@@ -15,19 +26,16 @@ def others(docs: DataFrame, taken: list[str]) -> Column:
 
 
 def in_groups(
-    docs: DataFrame, id_column: str, text_column: str, group_bytes: int = GROUP_BYTES, carry: bool = False
+    docs: DataFrame, id_column: str, text_column: str, parts: int, carry: bool = False
 ) -> DataFrame:
     """Columns ``part``, ``id``, ``text`` (null: empty) and, with ``carry``, ``others``.
 
-    ``part`` numbers groups of about ``group_bytes`` of text. It follows from
-    the id alone, so all rows of an id meet in one group, and the number of
-    groups grows with the corpus. Ids are cast to long; null ids share a group.
+    ``part`` is the group (see :func:`part_of`), so all rows of an id meet. Ids
+    are cast to long.
     """
-    total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    parts = total // group_bytes + 1
     identity = F.col(id_column).cast("long")
     return docs.select(
-        F.pmod(F.xxhash64(identity), F.lit(parts)).alias("part"),
+        part_of(identity, parts).alias("part"),
         identity.alias("id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         *([others(docs, [id_column, text_column]).alias("others")] if carry else []),

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpisentry.llm.grouping import GROUP_BYTES, in_groups
+from kpisentry.llm.grouping import GROUP_BYTES, group_count, in_groups, part_of
 from kpisentry.llm.words import VISIBLE, Words, covered, find_words, text_buffer, window_hashes, window_starts
 
 WINDOW_WORDS = 20
@@ -117,7 +117,8 @@ def remove_repeated_passages(
     id count as the same document: a window at the same start of the same id is
     not earlier. Rows without an id come after all others.
     """
-    grouped = in_groups(docs, id_column, text_column, group_bytes, carry=True)
+    parts = group_count(docs, text_column, group_bytes)
+    grouped = in_groups(docs, id_column, text_column, parts, carry=True)
 
     def anchors(group: pa.Table) -> pa.Table:
         least = np.unique(_Windows(group, window).anchors(window))
@@ -135,7 +136,7 @@ def remove_repeated_passages(
 
     def places(group: pa.Table, anchors: pa.Table) -> pa.Table:
         if not len(group) or not len(anchors):
-            return pa.table({k: pa.array([], pa.int64()) for k in ("part", "key", "check", "id", "start")})
+            return pa.table({k: pa.array([], pa.int64()) for k in ("key", "check", "id", "start")})
         w = _Windows(group, window)
         wanted = np.sort(anchors["anchor"].to_numpy().view(np.uint64))
         least = w.anchors(window)
@@ -143,10 +144,8 @@ def remove_repeated_passages(
         first, _ = w.first_of_each()
         first = first[found[first]]
         check = window_hashes(w.hashes, window, seed=2)[w.at[first]] >> np.uint64(32)
-        part = np.full(len(first), group["part"][0].as_py(), np.int64)
         return pa.table(
             {
-                "part": _longs(part),
                 "key": _longs(w.keys[first]),
                 "check": _longs(check),
                 "id": _longs(w.id[first]),
@@ -159,10 +158,10 @@ def remove_repeated_passages(
     earlier = (
         grouped.groupBy("part")
         .cogroup(shared.groupBy("part"))
-        .applyInArrow(places, "part long, key long, check long, id long, start long")
+        .applyInArrow(places, "key long, check long, id long, start long")
         .withColumn("source", F.min(place).over(by_key))
         .filter(F.col("source.id") != F.col("id"))
-        .select("part", "key", F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
+        .select(part_of(F.col("id"), parts).alias("part"), "key", F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
     )
 
     def parse(group: pa.Table, sources: pa.Table) -> pa.Table:
