@@ -36,7 +36,7 @@ from kpisentry.session import checkpoint_root
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _SIEVE_BITS = 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32

@@ -36,7 +36,7 @@ PHRASE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 # Buckets of up to so many texts are compared pair by pair, others tile by tile.
 _FEW = 32
 _TILE = 512

@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_BYTES = 32 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def best_fill(counts: dict[int, int], room: int) -> list[int]:

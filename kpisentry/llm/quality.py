@@ -31,7 +31,7 @@ RANK = 8
 EPOCHS = 12
 _LEAST_STEPS = 500
 _MOST_IN_BATCH = 256
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _LINES = byte_class(b"\n")
 
 

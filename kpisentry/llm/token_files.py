@@ -39,7 +39,7 @@ from kpisentry.session import work_dir
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_BYTES = 32 << 20
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _MOST_ROUNDS = 6
 _LEAST_COUNT = 16
 _TABLE_BITS = 20

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_MOST_PIECES = 1_000_000
+_MOST_PIECES = 400_000
 
 
 def _table(chars: bytes) -> np.ndarray:
