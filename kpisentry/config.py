@@ -46,7 +46,7 @@ SITE_ID_PATTERN = r"[A-Z][0-9]{4}"
 NODE_ID_PATTERN = r"[A-Z][0-9]{4}[A-Z]"
 
 # Hour keys of the exports look like 2023-05-01 07:00:00.
-HOUR_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00$"
+HOUR_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00\z"
 
 # The nine KPI columns of an export row, per technology:
 # (tech, throughput column, payload column, availability column).

@@ -25,12 +25,12 @@ def is_missing(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Parse a raw KPI cell into a double, or null.
 
-    The text is trimmed; it must match ``NUMBER_PATTERN`` (thousands commas,
+    White space at both ends is ignored; the rest must match ``NUMBER_PATTERN`` (thousands commas,
     optional exponent, inf/infinity), after which commas are removed and the
     rest is cast. Anything else, including NA tokens, gives null. The result
     is never NaN.
     """
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
     return F.when(
         t.rlike(NUMBER_PATTERN),
         F.replace(t, F.lit(","), F.lit("")).try_cast("double"),
@@ -83,9 +83,10 @@ def hour_key_is_valid(c: Column | str) -> Column:
 
 
 def hour_start(c: Column | str) -> Column:
-    """The UTC instant an hour key names, or null when it is not well formed."""
+    """The UTC instant an hour key names, or null when it is not well formed or
+    names no real hour (such as hour 24)."""
     c = _col(c)
     return F.when(
         hour_key_is_valid(c),
-        F.to_timestamp(F.concat(c, F.lit("Z")), "yyyy-MM-dd HH:mm:ssX"),
+        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
     )

@@ -390,11 +390,12 @@ def outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams and incremental tables ---------------------------------------------
 #
-# On a deployment the landing folder receives export files continuously; here
-# the folder of landing tables is streamed with the export table's file name
-# as the glob, so the jobs read exactly the given table.
+# The export table is one file or a folder that receives files continuously.
 
-_LANDING_GLOB = "kpi_hourly.parquet"
+
+def _landing_path(tables_dir: str) -> str:
+    """The export table as a path pattern, which a stream accepts for a file and for a folder alike."""
+    return f"{tables_dir}/{{kpi_hourly}}.parquet"
 
 
 def streaming_kpi_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,7 +407,7 @@ def streaming_kpi_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = work_dir(spark, "streaming_findings")
     out, ck = os.path.join(base, "findings"), os.path.join(base, "checkpoint")
-    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    stream = read_landing_stream(spark, _landing_path(tables_dir))
     start_findings_stream(spark, stream, _tables(spark, tables_dir), out, ck).awaitTermination()
     return read_or_empty(spark, out, audit.FINDINGS_SCHEMA)
 
@@ -420,7 +421,7 @@ def streaming_site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = work_dir(spark, "streaming_coverage")
     out, ck = os.path.join(base, "coverage"), os.path.join(base, "checkpoint")
-    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    stream = read_landing_stream(spark, _landing_path(tables_dir))
     start_coverage_stream(stream, out, ck, 6.0).awaitTermination()
     return current_coverage(spark, out, DEFAULT_CONFIG.coverage_threshold).select(
         "hour_key", "n_sites", "thin"
@@ -437,7 +438,7 @@ def streaming_down_site_counts(spark: SparkSession, tables_dir: str) -> DataFram
     base = work_dir(spark, "streaming_down_counts")
     out, ck = os.path.join(base, "counts"), os.path.join(base, "checkpoint")
     catalogue = catalogue_from_table(read_table(spark, tables_dir, "kpi_catalogue"))
-    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    stream = read_landing_stream(spark, _landing_path(tables_dir))
     start_down_counts_stream(stream, out, ck, catalogue).awaitTermination()
     return current_down_counts(spark, out)
 
@@ -451,7 +452,7 @@ def late_file_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = work_dir(spark, "late_files")
     out, ck = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
-    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    stream = read_landing_stream(spark, _landing_path(tables_dir))
     start_late_file_stream(stream, out, ck, 6.0).awaitTermination()
     return current_alerts(spark, out)
 
@@ -465,7 +466,7 @@ def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
 
     base = work_dir(spark, "export_ingest")
     table, ck = os.path.join(base, "typed_exports"), os.path.join(base, "checkpoint")
-    stream = read_landing_stream(spark, tables_dir, _LANDING_GLOB)
+    stream = read_landing_stream(spark, _landing_path(tables_dir))
     start_ingest_stream(stream, table, ck).awaitTermination()
     return read_typed_table(spark, table).select(*TYPED_COLUMNS)
 

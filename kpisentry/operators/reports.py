@@ -161,7 +161,7 @@ def site_findings_streaks(final: DataFrame) -> DataFrame:
         final.where(F.col("site_id").isNotNull() & hour_key_is_valid("hour_key"))
         .groupBy("site_id", "tech", "hour_key")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("_hour_no", (F.unix_timestamp(hour_start("hour_key")) / 3600).cast("long"))
+        .withColumn("_hour_no", (F.unix_timestamp(hour_start("hour_key")) / 3600).cast("long")).where(F.col("_hour_no").isNotNull())
     )
     w = Window.partitionBy("site_id", "tech").orderBy("_hour_no")
     islands = per_hour.withColumn("_island", F.col("_hour_no") - F.row_number().over(w))

@@ -24,7 +24,9 @@ CURRENT_SCHEMA = (
 
 
 def _part() -> F.Column:
-    return F.substring("hour_key", 1, 10)
+    """The day of the hour key; keys that do not start with a day share one partition."""
+    day = F.substring("hour_key", 1, 10)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day).otherwise("other")
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -37,9 +39,9 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 def merge_into_current(spark: SparkSession, export_rows: DataFrame, table_dir: str) -> None:
     """Merge a batch of export rows into the current table in place.
 
-    Only the day partitions present in the batch are read (the semi join on
-    the partition column prunes the rest), merged with the batch, and
-    rewritten by dynamic partition overwrite. The merged rows are
+    Only the day partitions present in the batch are read, merged with the
+    batch, and rewritten by dynamic partition overwrite. A large day is written
+    by several tasks. The merged rows are
     checkpointed to the shared checkpoint folder first, which cuts their
     lineage from the table being overwritten.
     """
@@ -49,14 +51,15 @@ def merge_into_current(spark: SparkSession, export_rows: DataFrame, table_dir: s
         .select(*CURRENT_COLUMNS)
         .withColumn("part", _part())
     )
-    parts = batch.select("part").distinct()
-    existing = read_or_empty(spark, table_dir, f"{CURRENT_SCHEMA}, part string").join(
-        parts, "part", "left_semi"
+    # One value per day at most; as literals they prune the partitions that are read.
+    parts = [r.part for r in batch.select("part").distinct().collect()]
+    existing = read_or_empty(spark, table_dir, f"{CURRENT_SCHEMA}, part string").where(
+        F.col("part").isin(parts)
     )
     merged = current_site_hours(existing.unionByName(batch), extra=("part",))
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition("part")
+        merged.hint("rebalance", F.col("part"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")

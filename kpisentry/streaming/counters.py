@@ -83,7 +83,7 @@ def late_files_batch(batch: DataFrame, batch_id: int, out_dir: str, limit_hours:
         os.path.join(files_dir, f"batch_id={batch_id}")
     )
     # File hours are UTC, whatever the session's time zone.
-    file_start = F.to_timestamp(F.concat(label, F.lit("Z")), "yyyyMMddHHX")
+    file_start = F.try_to_timestamp(F.concat(label, F.lit("Z")), F.lit("yyyyMMddHHX"))
     hours_late = (
         F.unix_micros("received_at") - F.unix_micros(file_start + F.expr("INTERVAL 1 HOUR"))
     ) / 3.6e9

@@ -62,7 +62,7 @@ def coverage_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours
     cond = (pairs["hour_key"] == seen["hour_key"]) & pairs["site"].eqNullSafe(seen["site"])
     fresh = pairs.join(seen, cond, "left_anti")
     (
-        fresh.repartition("day")
+        fresh.hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(os.path.join(pairs_dir, f"batch_id={batch_id}"))

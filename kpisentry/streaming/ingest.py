@@ -58,7 +58,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     )
     new = typed.join(existing, ["source_file", "line_no"], "left_anti")
     (
-        new.repartition("file_day")
+        new.hint("rebalance", F.col("file_day"))
         .write.mode("overwrite")
         .partitionBy("file_day")
         .parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
