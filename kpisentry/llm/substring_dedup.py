@@ -142,7 +142,7 @@ def remove_repeated_passages(
         least = w.anchors(window)
         found = wanted[np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)] == least
         first, _ = w.first_of_each()
-        first = first[found[first]]
+        first = np.sort(first[found[first]])  # neighbouring places compress well in the shuffle
         check = window_hashes(w.hashes, window, seed=2)[w.at[first]] >> np.uint64(32)
         return pa.table(
             {
