@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from kpisentry.llm.components import connected_components
 from kpisentry.llm.decontamination import normalised_words
+from kpisentry.llm.grouping import whole_documents
 from kpisentry.llm.scratch import Scratch
 from kpisentry.llm.words import mix, mixed_seed, text_buffer, text_slices, window_hashes, window_starts
 
@@ -315,16 +316,17 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     gone = classes.filter(~F.col("kept")).select("id", "content").distinct()
     repeated = classes.filter("kept").groupBy("id", "content").count().filter("count > 1").select("id", "content")
 
+    rows, texts_of = whole_documents(docs, text_column)
+
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, _ = _contents(*text_buffer(batch.column("text")))
-            yield pa.RecordBatch.from_pydict(
-                {"document": batch.column("document"), "content": pa.array(content.view(np.int64))}
-            )
+            texts = texts_of(batch)
+            _, all_bounds = text_buffer(texts)
+            for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
+                content, _ = _contents(*text_buffer(texts.slice(lo, hi - lo)))
+                document = batch.column("document").slice(lo, hi - lo)
+                yield pa.RecordBatch.from_pydict({"document": document, "content": pa.array(content.view(np.int64))})
 
-    rows = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), F.col(text_column).alias("text")
-    )
     schema = T.StructType([rows.schema["document"], T.StructField("content", T.LongType())])
     rows = rows.mapInArrow(with_content, schema)
     identity = F.col("document").getField(id_column).cast("long")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpisentry.llm.decontamination import normalised_words
+from kpisentry.llm.grouping import whole_documents
 from kpisentry.llm.words import VISIBLE, byte_class, find_words, text_buffer, text_slices, window_hashes, window_starts
 
 TRAINING_ROWS = 16_000
@@ -227,20 +228,19 @@ def score_quality(
     Every row is scored over its whole text; null texts count as empty ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows, texts_of = whole_documents(docs, text_column, columns)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, all_bounds = text_buffer(batch.column("text"))
+            texts = texts_of(batch)
+            _, all_bounds = text_buffer(texts)
             found = [
-                shared.value.scores(*text_buffer(batch.column("text").slice(lo, hi - lo)))
+                shared.value.scores(*text_buffer(texts.slice(lo, hi - lo)))
                 for lo, hi in text_slices(all_bounds, _SLICE_BYTES)
             ]
             scores = np.concatenate(found) if found else np.zeros(0)
             yield pa.RecordBatch.from_pydict({"document": batch.column("document"), "score": pa.array(scores)})
 
-    rows = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in columns or docs.columns]).alias("document"), docs[text_column].alias("text")
-    )
     schema = T.StructType([rows.schema["document"], T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(score, schema)
 
