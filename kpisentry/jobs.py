@@ -198,7 +198,9 @@ def attach_counters_2g(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kpisentry.operators.counters import attach_counters_2g as attach
 
     t = _tables(spark, tables_dir)
-    counters = vd.read_vendor_counters(read_table(spark, tables_dir, "vendor_counters"))
+    # Filtered before the vendors are merged: no filter moves below a full join.
+    rows = read_table(spark, tables_dir, "vendor_counters").where(F.col("tech") == "2G")
+    counters = vd.read_vendor_counters(rows)
     return attach(_final_with(t), counters)
 
 
@@ -206,7 +208,9 @@ def attach_counters_4g(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kpisentry.operators.counters import attach_counters_4g as attach
 
     t = _tables(spark, tables_dir)
-    counters = vd.read_vendor_counters(read_table(spark, tables_dir, "vendor_counters"))
+    # Filtered before the vendors are merged: no filter moves below a full join.
+    rows = read_table(spark, tables_dir, "vendor_counters").where(F.col("tech") == "4G")
+    counters = vd.read_vendor_counters(rows)
     return attach(_final_with(t), counters)
 
 

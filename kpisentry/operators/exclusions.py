@@ -61,6 +61,34 @@ def with_site_id(df: DataFrame) -> DataFrame:
     return df.withColumn("site_id", extract_site_id("site"))
 
 
+def _commissioned_register(site_register: DataFrame, config: AuditConfig) -> DataFrame:
+    """Register rows commissioned on any technology: ``_reg_site_id``, the dates and a flag per technology.
+
+    The band tests run once per register row, not once per joined pair."""
+    flags = _commissioned_flags(config)
+    reg = load_site_register(site_register).select(
+        F.col("site_id").alias("_reg_site_id"),
+        *SOAC_COLUMNS,
+        *[flag.alias(f"_on_{t}") for t, flag in flags.items()],
+    )
+    return reg.where(reduce(lambda a, b: a | b, [F.col(f"_on_{t}") for t in flags]))
+
+
+def commissioned_only(
+    df: DataFrame,
+    site_register: DataFrame,
+    config: AuditConfig = DEFAULT_CONFIG,
+    small: bool | None = None,
+) -> DataFrame:
+    """The rows that :func:`attach_commissioned` would pair with any register
+    row, each once and without register columns. Adds site_id."""
+    reg = _commissioned_register(site_register, config).drop(*SOAC_COLUMNS)
+    reg = broadcast_when(reg, small, config.broadcast_max_rows)
+    rows = with_site_id(df)
+    same_site = rows["site_id"].eqNullSafe(reg["_reg_site_id"])
+    return rows.join(reg, same_site & _commissioned_on(rows["tech"], config), "left_semi")
+
+
 def attach_commissioned(
     df: DataFrame,
     site_register: DataFrame,
@@ -74,20 +102,12 @@ def attach_commissioned(
 
     ``small`` is the caller's proof that the register fits a broadcast;
     when None it is checked here."""
-    # The band tests run once per register row, not once per joined pair;
-    # register rows commissioned on nothing can never match.
-    flags = _commissioned_flags(config)
-    reg = load_site_register(site_register).select(
-        F.col("site_id").alias("_reg_site_id"),
-        *SOAC_COLUMNS,
-        *[flag.alias(f"_on_{t}") for t, flag in flags.items()],
-    )
-    reg = reg.where(reduce(lambda a, b: a | b, [F.col(f"_on_{t}") for t in flags]))
+    reg = _commissioned_register(site_register, config)
     reg = broadcast_when(reg, small, config.broadcast_max_rows)
     rows = with_site_id(df)
     joined = rows.join(reg, rows["site_id"].eqNullSafe(reg["_reg_site_id"]), "inner")
     return joined.where(_commissioned_on(F.col("tech"), config)).drop(
-        "_reg_site_id", *[f"_on_{t}" for t in flags]
+        "_reg_site_id", *[f"_on_{t}" for t in config.bands]
     )
 
 

@@ -29,6 +29,7 @@ from kpisentry.operators.coverage import hour_site_counts, thin_hours
 from kpisentry.operators.down_sites import summarize_down_sites
 from kpisentry.operators.exclusions import (
     FINAL_COLUMNS,
+    commissioned_only,
     exclude_deactivated,
     exclude_unsynced,
     keep_commissioned,
@@ -341,14 +342,17 @@ def run_audit(
     and summary. A rerun into the same folder replaces the previous output.
 
     The export rows are scanned twice: once narrowly for the hour counts and
-    once for the checks. Flagged rows (a small share of the input) are kept
-    on executors while both findings and down sites are derived from them;
-    the summary is counted from the written results.
+    once for the checks. Flagged rows of commissioned sites are kept on
+    executors while both findings and down sites are derived from them (all
+    others would fall out of both); the summary is counted from the written
+    results.
     """
     paths = {name: os.path.join(out_dir, name) for name in OUTPUT_SCHEMAS}
     exports = t.exports
     hour_counts = hour_site_counts(exports).persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = flag_findings(exports, t.catalogue).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = commissioned_only(
+        flag_findings(exports, t.catalogue), t.site_register, config, t.register_small(config)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         findings = final_findings_from(t, flagged, config)
         (
@@ -395,7 +399,7 @@ def audit_by_day(t: AuditTables, config: AuditConfig = DEFAULT_CONFIG) -> DataFr
     exports = t.exports.withColumn("day", day_of()).where(F.col("day").isNotNull())
     stages = stage_counts(t, config, exports=exports.drop("day"), by=("day",))
     hour_counts = hour_site_counts(exports, by=("day",))
-    days = exports.select("day").distinct()
+    days = hour_counts.select("day").distinct()
     return summary_from_stages(
         days, hour_counts, stages, config.coverage_threshold, by=("day",)
     ).select("day", "ord", "test", "result")

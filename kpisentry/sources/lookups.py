@@ -10,6 +10,10 @@ from kpisentry.config import SOAC_COLUMNS
 from kpisentry.functions import extract_site_id, hour_label_to_key
 
 
+# The matrix as delivered ends in a column of daily totals, which names no hour.
+DAILY_TOTAL_COLUMN = "DAILY_SUMMATION"
+
+
 def load_site_register(site_register: DataFrame) -> DataFrame:
     """Site ID (unchanged: not trimmed, not case-folded) and the six band
     commissioning dates as raw text. Repeated and null IDs are kept."""
@@ -39,8 +43,8 @@ def deactivated_site_ids(deactivated_entities: DataFrame) -> DataFrame:
 
 
 def hour_columns(unsync_matrix: DataFrame, label_column: str = "site") -> list[str]:
-    """The hourly flag columns of the wide unsync matrix (all but the label)."""
-    return [c for c in unsync_matrix.columns if c != label_column]
+    """The hourly flag columns of the wide unsync matrix (all but the label and the daily total)."""
+    return [c for c in unsync_matrix.columns if c not in (label_column, DAILY_TOTAL_COLUMN)]
 
 
 def hour_labels(unsync_matrix: DataFrame, label_column: str = "site") -> DataFrame:

@@ -1,11 +1,13 @@
 """Join semantics of the three exclusions, on findings and lookups built here."""
 
 from kpisentry.operators.exclusions import (
+    commissioned_only,
     deactivation_audit,
     exclude_deactivated,
     exclude_unsynced,
     keep_commissioned,
 )
+from kpisentry.sources.lookups import load_unsync_flags
 
 # Findings, register rows, entities and flags below are made up for the tests.
 FINDING = "check_name string, tech int, source_file string, line_no bigint, hour_key string, site string, thr string, payload string, avail string"
@@ -33,6 +35,21 @@ def test_band_dates_per_technology(spark):
     assert counts == {2: 0, 3: 1, 4: 0}
 
 
+def test_commissioned_only_keeps_each_row_once(spark):
+    dates = ("2019-01-01", None, None, None, None, None)
+    reg = _register(spark, [("T0001", *dates), ("T0001", *dates), (None, *dates)])
+    findings = _finding(spark, "T0001", n=2).unionByName(_finding(spark, "T0001", tech=3))
+    findings = findings.unionByName(_finding(spark, "T0002")).unionByName(_finding(spark, "no id"))
+    kept = commissioned_only(findings, reg)
+    assert sorted((r["site"], r["tech"]) for r in kept.collect()) == [("T0001", 2), ("T0001", 2), ("no id", 2)]
+    assert keep_commissioned(kept, reg).count() == keep_commissioned(findings, reg).count() == 5
+
+
+def test_daily_totals_are_no_hour(spark):
+    matrix = spark.createDataFrame([("T0001", 1.0, 24.0)], "site string, h2023050107 double, DAILY_SUMMATION double")
+    assert [(r["hour_key"], r["unsync_flag"]) for r in load_unsync_flags(matrix).collect()] == [(HOUR, 1.0)]
+
+
 def test_future_and_text_dates_count_missing_tokens_do_not(spark):
     reg = _register(
         spark,
