@@ -70,7 +70,9 @@ def compress(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         inside[ends[(ends >= 0) & (ends < len(keys))]] = False
         crowded = np.bincount(slots[inside], minlength=1 << _TABLE_BITS) >= _LEAST_COUNT
         at = np.flatnonzero(inside & crowded[slots])
-        pairs, place, counts = np.unique(keys[at], return_inverse=True, return_counts=True)
+        coded = pa.array(keys[at]).dictionary_encode()
+        pairs, place = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        counts = np.bincount(place, minlength=len(pairs))
         counts[counts < _LEAST_COUNT] = 0
         if len(pairs) > most - n:
             counts[np.argsort(-counts, kind="stable")[max(0, most - n) :]] = 0
@@ -78,7 +80,9 @@ def compress(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         rank[at + 1] = counts[place]
         taken = (rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:])
         heads = taken[at]
-        used, symbol = np.unique(place[heads], return_inverse=True)
+        chosen = np.zeros(len(pairs), bool)
+        chosen[place[heads]] = True
+        used, symbol = np.flatnonzero(chosen), (np.cumsum(chosen) - 1)[place[heads]]
         if not len(used):
             break
         rules = np.concatenate([rules, np.stack([pairs[used] >> 32, pairs[used] & 0xFFFFFFFF], 1)])

@@ -10,7 +10,9 @@ are encoded whole.
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +90,7 @@ class Encoder:
         for lo in range(0, len(pieces), 20_000):
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[lo : lo + 20_000], add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
             first, last = len(self.slots), len(self.slots) + len(ids)
             while self.used + len(flat) > len(self.flat):
                 self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
@@ -107,11 +109,11 @@ class Encoder:
         edges = np.append(starts, len(data)).astype(np.int64)
         buffer = pa.py_buffer(_FOLDED[data] if self.folds else data)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), buffer).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.slots) + len(distinct) > _MOST_PIECES:
             self._forget()
         self._learn([p for p in distinct if p not in self.slots])
-        slots = np.fromiter((self.slots[p] for p in distinct), np.int64, len(distinct))
+        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
         slots = slots[pieces.indices.to_numpy()] if len(distinct) else slots
         sizes = self.sizes[slots]
         ids = pick(self.flat, self.starts[slots], sizes)
@@ -121,5 +123,9 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """This process's encoder for a saved tokenizer, kept from task to task."""
+    """This process's encoder for a saved tokenizer, kept from task to task.
+
+    Spark runs one task per core, so the library's own threads would only take time from other tasks.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
