@@ -59,6 +59,7 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         ends[1:] |= latin[:-1]
         punctuation = _PUNCTUATION[data]
         cut[: n - 1] = _SPACE[data[:-1]] & (begins[1:] | _PRINTED[data[1:]])
+        cut[bounds[1:] - 1] = False  # what follows is another text
         cut[1:n] |= (ends[:-1] & punctuation[1:]) | (punctuation[:-1] & begins[1:])
         cut[bounds] = True
     return np.flatnonzero(cut[:n])

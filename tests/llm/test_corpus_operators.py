@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -169,8 +170,6 @@ def test_bins_are_filled_as_far_as_lengths_allow():
 
 @pytest.mark.parametrize("kind", ["word_tokenizer", "byte_tokenizer"])
 def test_pieces_encode_like_whole_texts(kind, request):
-    import pyarrow as pa
-
     path = request.getfixturevalue(kind)
     texts = [
         "It's  here,\n\n and 'tis (well) done!! ÉTÉ×2 ", "a\u00a0 b\u3000c \u2003d", "e\u0301 =\u0338 x", "12,345.67 a1b2",
@@ -183,6 +182,17 @@ def test_pieces_encode_like_whole_texts(kind, request):
     assert got == [whole.encode(t, add_special_tokens=False).ids + [2] for t in texts]
 
 
+@pytest.mark.parametrize("kind", ["word_tokenizer", "byte_tokenizer"])
+def test_white_space_at_the_end_of_a_text(kind, request):
+    """A text that ends in several line feeds is encoded alone, whatever text comes next."""
+    path = request.getfixturevalue(kind)
+    texts = ["one\n\n", "two  ", "", "three \n\n", "!"]
+    ids, bounds = Encoder(path).encode(*text_buffer(pa.array(texts)), 2)
+    own = Tokenizer.from_file(path)
+    expected = [own.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
+
+
 def test_token_files_are_a_round_trip(spark, documents, byte_tokenizer):
     path = work_dir(spark, "tokens")
     write_token_files(documents(ROWS + EXTRA), path, byte_tokenizer, shard_bytes=1 << 12)
