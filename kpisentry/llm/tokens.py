@@ -3,14 +3,17 @@
 The two kinds of tokenizer handled here split a text by a pattern before they
 encode, so a text may be cut where that pattern always cuts. The distinct
 pieces between those places are few compared with the text, and go through the
-``tokenizers`` library once per worker process. Texts of any other tokenizer
-are encoded whole.
+``tokenizers`` library once per worker process. Added tokens, such as
+``<|endoftext|>``, are taken out of a text first, as the library does, and what
+stands between them is encoded like texts of its own. Texts of any other
+tokenizer are encoded whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -70,7 +73,6 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(path, encoding="utf-8") as f:
             saved = json.load(f)
         splitter, normalizer = saved.get("pre_tokenizer") or {}, saved.get("normalizer")
@@ -80,6 +82,13 @@ class Encoder:
         else:
             pattern = str((splitter.get("pretokenizers") or [{}])[0].get("pattern"))
             self.cuts = self.folds = r"[^\s\p{L}\p{N}]+" in pattern.replace("\\\\", "\\") and "Lowercase" in str(normalizer)
+        added = saved.get("added_tokens") or []
+        if any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")) or not all(t["special"] for t in added):
+            self.cuts = self.folds = False  # where such a token stands depends on the text around it
+        self.added = {t["content"].encode(): t["id"] for t in added} if self.cuts else {}
+        self.find_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))).finditer
+        # Added tokens are found before a text is cut; a piece that only looks like one after folding is ordinary text.
+        self.tokenizer.encode_special_tokens = self.cuts
         self._forget()
 
     def _forget(self) -> None:
@@ -87,6 +96,15 @@ class Encoder:
         self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
         self.starts, self.sizes = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
+    def _added_tokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Start, end and id of each added token in the texts, one per row."""
+        raw = data.tobytes() if self.added else b""
+        found = []
+        if any(token in raw for token in self.added):
+            for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                found += [(*m.span(), self.added[m[0]]) for m in self.find_added(raw, lo, hi)]
+        return np.array(found, np.int64).reshape(-1, 3)
+
     def _learn(self, pieces: list[str]) -> None:
         for lo in range(0, len(pieces), 20_000):
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[lo : lo + 20_000], add_special_tokens=False)]
@@ -106,7 +124,13 @@ class Encoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the bounds of each text's ids."""
-        starts = piece_starts(data, bounds) if self.cuts else np.unique(bounds[:-1][np.diff(bounds) > 0])
+        added = self._added_tokens(data, bounds)
+        if self.cuts:
+            starts = piece_starts(data, np.sort(np.concatenate([bounds, added[:, 0], added[:, 1]])))
+            begun, over = np.searchsorted(added[:, 0], starts, "left"), np.searchsorted(added[:, 1], starts, "right")
+            starts = starts[begun == over]  # nothing is cut inside an added token
+        else:
+            starts = np.unique(bounds[:-1][np.diff(bounds) > 0])
         edges = np.append(starts, len(data)).astype(np.int64)
         buffer = pa.py_buffer(_FOLDED[data] if self.folds else data)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), buffer).dictionary_encode()
@@ -117,7 +141,12 @@ class Encoder:
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
         slots = slots[pieces.indices.to_numpy()] if len(distinct) else slots
         sizes = self.sizes[slots]
+        if len(added):
+            at = np.searchsorted(starts, added[:, 0])
+            sizes[at] = 1
         ids = pick(self.flat, self.starts[slots], sizes)
+        if len(added):
+            ids[(np.cumsum(sizes) - sizes)[at]] = added[:, 2]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(bounds))
 

@@ -174,9 +174,10 @@ def test_pieces_encode_like_whole_texts(kind, request):
     texts = [
         "It's  here,\n\n and 'tis (well) done!! ÉTÉ×2 ", "a\u00a0 b\u3000c \u2003d", "e\u0301 =\u0338 x", "12,345.67 a1b2",
         "<|endoftext|> 'S don't!'re \r\n\tx", "", "日本語 text、mixed", "!'s '!ve ''ll", prose(50),
+        # Made-up texts with the strings of added tokens: between words, next to white space, in other case, over two texts.
+        "one  <|endoftext|>\n\ntwo<|startoftext|>e\u0301", "<|endoftext|>", "<|endoftext|><|endoftext|>\u0301 !<|ENDOFTEXT|>", "<|endof", "text|>",
     ]
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids, bounds = Encoder(path).encode(*text_buffer(pa.array(texts)), 2)
     got = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
     assert got == [whole.encode(t, add_special_tokens=False).ids + [2] for t in texts]
