@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_BYTES = 8 << 20
-_NO_ID = (1 << 63) - 1
 
 
 def group_count(docs: DataFrame, text_column: str, group_bytes: int = GROUP_BYTES) -> int:
@@ -18,11 +17,6 @@ def group_count(docs: DataFrame, text_column: str, group_bytes: int = GROUP_BYTE
     return (docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // group_bytes + 1
 
 
-def part_of(identity: Column, parts: int) -> Column:
-    """The group of a document, from its id alone; documents without an id share one with the largest id."""
-    return F.pmod(F.xxhash64(F.coalesce(identity, F.lit(_NO_ID))), F.lit(parts)).cast("long")
-
-
 def others(docs: DataFrame, taken: list[str]) -> Column:
     """All columns but ``taken`` as one struct, so that their names cannot clash with an operator's own."""
     names = [c for c in docs.columns if c not in taken]
@@ -47,13 +41,14 @@ def in_groups(
 ) -> DataFrame:
     """Columns ``part``, ``id``, ``text`` (null: empty) and, with ``carry``, ``others``.
 
-    ``part`` is the group (see :func:`part_of`), so all rows of an id meet. Ids
-    are cast to long.
+    ``part`` is the group. It comes from id and text, so it is the same whenever
+    it is computed, and rows that repeat an id or have none are spread like any
+    others. Ids are cast to long.
     """
-    identity = F.col(id_column).cast("long")
+    identity, text = F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit(""))
     return docs.select(
-        part_of(identity, parts).alias("part"),
+        F.pmod(F.xxhash64(identity, text), F.lit(parts)).cast("long").alias("part"),
         identity.alias("id"),
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        text.alias("text"),
         *([others(docs, [id_column, text_column]).alias("others")] if carry else []),
     )

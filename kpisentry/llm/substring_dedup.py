@@ -3,6 +3,8 @@
 The corpus is parsed against itself in the manner of relative Lempel-Ziv: each
 document becomes literal words and *factors*, copies of a run of words that
 starts earlier (in a document of a smaller id, or further up in the same one).
+Rows of the same id, or without one, are documents of their own; their order is
+that of their groups and, in a group, of their texts.
 The reference is an index of all places of the corpus, cut into blocks by the
 hash of the words there, and each document is looked up in every block that can
 hold its words. A factor grows while the next window of words continues at the
@@ -27,16 +29,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpisentry.llm.grouping import GROUP_BYTES, group_count, in_groups, part_of
+from kpisentry.llm.grouping import GROUP_BYTES, group_count, in_groups
 from kpisentry.llm.words import VISIBLE, Words, covered, find_words, text_buffer, window_hashes, window_starts
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 _LAST = np.iinfo(np.int64).max
+# A place travels as its id and one number: the group, then the start in so many bits.
+_START_BITS = 32
 
 FACTORS = T.ArrayType(
     T.StructType(
@@ -51,13 +56,18 @@ FACTORS = T.ArrayType(
 
 
 class _Windows:
-    """The windows of a group's documents, in order of document id and start."""
+    """The windows of a group's documents, in order of document id, text and start."""
 
     def __init__(self, group: pa.Table, size: int):
         ids = group["id"].fill_null(_LAST).to_numpy()
-        self.order = np.argsort(ids, kind="stable")
-        self.table = group.take(pa.array(self.order))
-        self.ids = ids[self.order]
+        order = np.argsort(ids, kind="stable")
+        tied = np.diff(ids[order]) == 0
+        if tied.any():
+            tied = np.flatnonzero(np.append(tied, False) | np.insert(tied, 0, False))
+            rows = pa.table({"id": ids[order[tied]], "text": group["text"].take(pa.array(order[tied]))})
+            order[tied] = order[tied][pc.sort_indices(rows, [("id", "ascending"), ("text", "ascending")]).to_numpy()]
+        self.table = group.take(pa.array(order))
+        self.ids = ids[order]
         data, self.bounds = text_buffer(self.table["text"])
         self.words: Words = find_words(data, self.bounds, VISIBLE)
         self.hashes = self.words.hashes()
@@ -80,14 +90,8 @@ class _Windows:
 
     def first_of_each(self) -> tuple[np.ndarray, np.ndarray]:
         """For each distinct key the index of its earliest window, and for each window the place of its key."""
-        if len(self.ids) > 1 and (np.diff(self.ids) == 0).any():  # rows that repeat an id: earliest start first
-            earliest = np.lexsort((self.start, self.id))
-        else:
-            earliest = np.arange(len(self.keys))
-        _, first, place = np.unique(self.keys[earliest], return_index=True, return_inverse=True)
-        back = np.empty(len(place), np.int64)
-        back[earliest] = place
-        return earliest[first], back
+        _, first, place = np.unique(self.keys, return_index=True, return_inverse=True)
+        return first, place
 
 
 def _longs(x: np.ndarray) -> pa.Array:
@@ -113,9 +117,9 @@ def remove_repeated_passages(
     With ``one_space`` the words left are joined by single spaces; else the
     white space of the text is kept and untouched texts come back as they were.
 
-    Null and empty texts have no words and come back empty. Rows that repeat an
-    id count as the same document: a window at the same start of the same id is
-    not earlier. Rows without an id come after all others.
+    Null and empty texts have no words and come back empty. Of rows that repeat
+    an id each is a document of its own, so only one keeps a passage that they
+    share. The same holds for rows without an id, which come after all others.
     """
     parts = group_count(docs, text_column, group_bytes)
     grouped = in_groups(docs, id_column, text_column, parts, carry=True)
@@ -136,7 +140,7 @@ def remove_repeated_passages(
 
     def places(group: pa.Table, anchors: pa.Table) -> pa.Table:
         if not len(group) or not len(anchors):
-            return pa.table({k: pa.array([], pa.int64()) for k in ("key", "check", "id", "start")})
+            return pa.table({k: pa.array([], pa.int64()) for k in ("key", "check", "id", "place")})
         w = _Windows(group, window)
         wanted = np.sort(anchors["anchor"].to_numpy().view(np.uint64))
         least = w.anchors(window)
@@ -149,31 +153,38 @@ def remove_repeated_passages(
                 "key": _longs(w.keys[first]),
                 "check": _longs(check),
                 "id": _longs(w.id[first]),
-                "start": _longs(w.start[first]),
+                "place": _longs(w.start[first] | group["part"][0].as_py() << _START_BITS),
             }
         )
 
     by_key = Window.partitionBy("key", "check")
-    place = F.struct("id", "start")
+    part_in = lambda place: F.shiftright(place, _START_BITS)
     earlier = (
         grouped.groupBy("part")
         .cogroup(shared.groupBy("part"))
-        .applyInArrow(places, "key long, check long, id long, start long")
-        .withColumn("source", F.min(place).over(by_key))
-        .filter(F.col("source.id") != F.col("id"))
-        .select(part_of(F.col("id"), parts).alias("part"), "key", F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
+        .applyInArrow(places, "key long, check long, id long, place long")
+        .withColumn("source", F.min(F.struct("id", "place")).over(by_key))
+        .filter(part_in("source.place") != part_in("place"))
+        .select(
+            part_in("place").alias("part"),
+            "key",
+            F.col("source.id").alias("source_id"),
+            F.col("source.place").bitwiseAND((1 << _START_BITS) - 1).alias("source_start"),
+        )
     )
 
     def parse(group: pa.Table, sources: pa.Table) -> pa.Table:
         w = _Windows(group, window)
         first, place = w.first_of_each()
         source_id, source_start = w.id[first], w.start[first]
+        copied = np.ones(len(w.at), bool)
+        copied[first] = False
         if len(sources) and len(first):
             keys = sources["key"].to_numpy().view(np.uint64)
             at = np.searchsorted(w.keys[first], keys)
             source_id[at], source_start[at] = sources["source_id"].to_numpy(), sources["source_start"].to_numpy()
+            copied[first[at]] = True
         source_id, source_start = source_id[place], source_start[place]
-        copied = (source_id != w.id) | (source_start != w.start)
         n = len(w.hashes)
         gone = covered(w.at[copied], window, n)
         return _parsed(w, gone, w.at[copied], w.text[copied], source_id[copied], source_start[copied], window, one_space)

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kpisentry.llm.decontamination import cut_benchmark_passages
+from kpisentry.llm.grouping import in_groups
 from kpisentry.llm.license_scan import find_licenses
 from kpisentry.llm.near_dedup import bag_signatures, drop_near_duplicates, near_duplicate_classes
 from kpisentry.llm.packing import pack_lengths, pack_sequences
@@ -80,6 +81,17 @@ def test_repeated_passages_with_repeated_and_missing_ids(documents):
     assert {r.id: r.text for r in found}[9] == dict(ROWS)[9]
 
 
+@pytest.mark.parametrize("group_bytes", [1 << 12, 8 << 20])
+@pytest.mark.parametrize("identity", [None, 7])
+def test_rows_of_one_id_are_spread_and_keep_one_passage(documents, identity, group_bytes):
+    docs = documents([(identity, f"{PASSAGE} row{i} {prose(30)}") for i in range(60)] + [(identity, PASSAGE)] * 2)
+    found = remove_repeated_passages(docs, group_bytes=group_bytes).collect()
+    assert {r.id for r in found} == {identity}
+    assert sorted(r.n_removed for r in found) == [0] + [60] * 61
+    parts = in_groups(docs, "doc_id", "text", 8).groupBy("part").count().collect()
+    assert len(parts) == 8 and max(r["count"] for r in parts) < 31
+
+
 def test_benchmark_passages(spark, documents):
     items = [(1, PASSAGE), (2, "One"), (3, None), (4, "?!"), (None, " ".join(PASSAGE.split()[:12]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
