@@ -255,6 +255,31 @@ def test_licenses(documents):
     assert found == {(1, "MIT"), (2, "MIT"), (3, "MIT"), (8, "MIT"), (8, "Apache-2.0")}
 
 
+def test_licenses_of_one_family_are_told_apart(documents):
+    gnu = "under the terms of the GNU {} License as published by the Free Software Foundation, {} of the License"
+    long = "licensed under a Creative Commons {} 4.0 International License"
+    notices = [
+        ("licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+        ("licensed under the GNU General Public License, version 3", {"GPL-3.0"}),
+        ("licensed under the GNU Lesser General Public License, version 3", {"LGPL-3.0"}),
+        ("licensed under the GNU Affero General Public License, version 3", {"AGPL-3.0"}),
+        (gnu.format("General Public", "either version 2"), {"GPL-2.0"}),
+        (gnu.format("General Public", "either version 3"), {"GPL-3.0"}),
+        (gnu.format("General Public", "either version 2 or version 3"), {"GPL-2.0", "GPL-3.0"}),
+        (gnu.format("Lesser General Public", "either version 2.1"), {"LGPL-2.1"}),
+        (long.format("Attribution"), {"CC-BY-4.0"}),
+        (long.format("Attribution-NonCommercial"), {"CC-BY-NC-4.0"}),
+        (long.format("Attribution-ShareAlike"), {"CC-BY-SA-4.0"}),
+        ("Licensed under CC BY 4.0", {"CC-BY-4.0"}),
+        ("Licensed under CC BY-NC 4.0", {"CC-BY-NC-4.0"}),
+    ]
+    rows = [(i, f"{prose(i)} {text}. {prose(9)}") for i, (text, _) in enumerate(notices)]
+    found = {i: set() for i, _ in rows}
+    for r in find_licenses(documents(rows)).collect():
+        found[r.id].add(r.license)
+    assert found == {i: want for i, (_, want) in enumerate(notices)}
+
+
 def test_digest_of_what_is_left(spark, data_root):
     from kpisentry.llm.substring_dedup import repeated_passages_report
 
