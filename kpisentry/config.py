@@ -75,6 +75,29 @@ EXPORT_HEADER_NAMES: dict[str, str] = {
     "4G_CELL_AVAIL_SYS_IR": "avail_4g",
 }
 
+# Headers of the lookup workbooks and the names used here.
+REGISTER_HEADER_NAMES: dict[str, str] = {
+    "Site ID": "site_id",
+    "2G SOAC Date": "soac_2g",
+    "U2100 SOAC Date": "soac_u2100",
+    "U900 SOAC Date": "soac_u900",
+    "L1800 SOAC Date": "soac_l1800",
+    "L2600 SOAC Date": "soac_l2600",
+    "L900 SOAC Date": "soac_l900",
+}
+DEACTIVATED_HEADER_NAMES: dict[str, str] = {"MOENTITYNAME": "entity_name"}
+UNSYNC_SITE_HEADER = "site_id"
+
+# Vendor counter files name their node column after vendor and technology; nothing else in a file tells them.
+VENDOR_NODE_HEADERS: dict[str, tuple[str, str]] = {
+    "Ericsson_BTS": ("VA", "2G"),
+    "Huawei_BTS": ("VB", "2G"),
+    "NSN_BTS": ("VC", "2G"),
+    "Ericsson_ENodeB": ("VA", "4G"),
+    "Huawei_LTE_eNodeB": ("VB", "4G"),
+    "NSN_FDD_LNBTS": ("VC", "4G"),
+}
+
 # Register columns holding the commissioning date of each band.
 SOAC_COLUMNS: tuple[str, ...] = (
     "soac_2g",
@@ -107,15 +130,12 @@ class AuditConfig:
         is reported as thin.
     deactivation_techs: technologies to which the deactivated list applies.
     malformed_column: the raw column whose malformed cells drop a whole row.
-    broadcast_max_rows: lookups up to this many rows are broadcast; larger
-        ones are joined by shuffle.
     """
 
     coverage_threshold: int = 10_900
     deactivation_techs: tuple[int, ...] = (2,)
     malformed_column: str = "thr_4g"
     bands: dict[int, tuple[str, ...]] = field(default_factory=lambda: dict(DEFAULT_BANDS))
-    broadcast_max_rows: int = 2_000_000
 
 
 DEFAULT_CONFIG = AuditConfig()

@@ -60,11 +60,11 @@ def kbps_to_mbytes(kbps: Column | str) -> Column:
 
 
 def hour_label_to_key(label: Column | str) -> Column:
-    """Turn an hourly column label 'hYYYYMMDDHH' into 'YYYY-MM-DD HH:00:00'.
+    """Turn an hourly column label, 'hYYYYMMDDHH' or 'YYYYMMDDHH', into 'YYYY-MM-DD HH:00:00'.
 
     The label is sliced, never validated as a date.
     """
-    s = _col(label)
+    s = F.concat(F.when(_col(label).startswith("h"), "").otherwise("h"), _col(label))
     return F.concat(
         F.substring(s, 2, 4),
         F.lit("-"),

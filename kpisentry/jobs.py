@@ -134,7 +134,7 @@ def check_all_down(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _commissioned(t: audit.AuditTables) -> DataFrame:
     flagged = chk.flag_findings(t.exports, t.catalogue)
-    return _keep_commissioned(flagged, t.site_register, small=t.register_small())
+    return _keep_commissioned(flagged, t.site_register)
 
 
 def keep_commissioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def keep_commissioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exclude_deactivated(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     kept = _commissioned(t).where(F.col("tech") == 2)
-    return _exclude_deactivated(kept, t.deactivated_entities, small=t.deactivated_small())
+    return _exclude_deactivated(kept, t.deactivated_entities)
 
 
 def exclude_unsynced(spark: SparkSession, tables_dir: str) -> DataFrame:

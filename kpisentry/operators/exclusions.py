@@ -6,8 +6,8 @@
 * exclude_deactivated: 2G findings of sites with any deactivated entity go.
 * exclude_unsynced: findings of site-hours flagged out of sync go.
 
-Lookups are broadcast only after their size is checked; otherwise Spark
-shuffles both sides on the join keys (adaptive execution splits skewed keys).
+No join is forced: Spark broadcasts a lookup when its measured bytes allow it,
+and otherwise shuffles both sides on the join keys and splits skewed ones.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from kpisentry.config import DEFAULT_CONFIG, SOAC_COLUMNS, AuditConfig
 from kpisentry.functions import extract_site_id, present
-from kpisentry.session import broadcast_if_small, broadcast_when
 from kpisentry.sources.lookups import deactivated_site_ids, load_site_register
 
 COMMISSIONED_COLUMNS = (
@@ -78,12 +77,10 @@ def commissioned_only(
     df: DataFrame,
     site_register: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
-    small: bool | None = None,
 ) -> DataFrame:
     """The rows that :func:`attach_commissioned` would pair with any register
     row, each once and without register columns. Adds site_id."""
     reg = _commissioned_register(site_register, config).drop(*SOAC_COLUMNS)
-    reg = broadcast_when(reg, small, config.broadcast_max_rows)
     rows = with_site_id(df)
     same_site = rows["site_id"].eqNullSafe(reg["_reg_site_id"])
     return rows.join(reg, same_site & _commissioned_on(rows["tech"], config), "left_semi")
@@ -93,17 +90,12 @@ def attach_commissioned(
     df: DataFrame,
     site_register: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
-    small: bool | None = None,
 ) -> DataFrame:
     """Pair rows (having tech and site) with every register row of the same
     site ID, null matching null, and keep the pairs commissioned for the
     row's technology. Unregistered sites vanish; repeated register IDs
-    multiply rows. Adds site_id and the six register date columns.
-
-    ``small`` is the caller's proof that the register fits a broadcast;
-    when None it is checked here."""
+    multiply rows. Adds site_id and the six register date columns."""
     reg = _commissioned_register(site_register, config)
-    reg = broadcast_when(reg, small, config.broadcast_max_rows)
     rows = with_site_id(df)
     joined = rows.join(reg, rows["site_id"].eqNullSafe(reg["_reg_site_id"]), "inner")
     return joined.where(_commissioned_on(F.col("tech"), config)).drop(
@@ -116,10 +108,9 @@ def keep_commissioned(
     site_register: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
     extra: tuple[str, ...] = (),
-    small: bool | None = None,
 ) -> DataFrame:
     """Findings of registered sites commissioned on a band of their technology."""
-    kept = attach_commissioned(findings, site_register, config, small)
+    kept = attach_commissioned(findings, site_register, config)
     return kept.select(*COMMISSIONED_COLUMNS, *extra)
 
 
@@ -127,7 +118,6 @@ def remove_deactivated(
     df: DataFrame,
     deactivated_entities: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
-    small: bool | None = None,
 ) -> DataFrame:
     """Drop rows (with tech and site_id) of the configured technologies whose
     site has any listed entity. Listed entities never multiply rows, and
@@ -135,7 +125,6 @@ def remove_deactivated(
     listed = deactivated_site_ids(deactivated_entities).withColumnRenamed(
         "site_id", "_listed_site_id"
     )
-    listed = broadcast_when(listed, small, config.broadcast_max_rows)
     cond = (df["site_id"] == listed["_listed_site_id"]) & F.col("tech").isin(
         *config.deactivation_techs
     )
@@ -146,34 +135,23 @@ def exclude_deactivated(
     commissioned: DataFrame,
     deactivated_entities: DataFrame,
     config: AuditConfig = DEFAULT_CONFIG,
-    small: bool | None = None,
 ) -> DataFrame:
     """Commissioned findings without those of deactivated 2G sites."""
-    return remove_deactivated(commissioned, deactivated_entities, config, small)
+    return remove_deactivated(commissioned, deactivated_entities, config)
 
 
-def exclude_unsynced(
-    findings: DataFrame,
-    unsync_flags: DataFrame,
-    config: AuditConfig = DEFAULT_CONFIG,
-    small: bool | None = None,
-) -> DataFrame:
+def exclude_unsynced(findings: DataFrame, unsync_flags: DataFrame) -> DataFrame:
     """Left join findings to the unpivoted unsync flags on (site ID, hour),
     the site ID null-safe; drop matches whose flag is exactly 1.
 
     A finding without a match stays once with a null flag; one with matches
     stays once per match whose flag is not 1, carrying that flag.
-
-    ``small`` is the caller's proof that the flags fit a broadcast; when it
-    is None the flags are counted here. Otherwise both sides shuffle on
-    (site ID, hour), where adaptive execution splits hot site-hours.
     """
     flags = unsync_flags.select(
         F.col("site_id").alias("_u_site_id"),
         F.col("hour_key").alias("_u_hour_key"),
         "unsync_flag",
     )
-    flags = broadcast_when(flags, small, config.broadcast_max_rows)
     cond = findings["site_id"].eqNullSafe(flags["_u_site_id"]) & (
         findings["hour_key"] == flags["_u_hour_key"]
     )
@@ -197,7 +175,6 @@ def deactivation_audit(
         .where(F.col("site_id").isNotNull())
         .withColumnRenamed("site_id", "_e_site_id")
     )
-    entities = broadcast_if_small(entities, config.broadcast_max_rows)
     rows = commissioned.where(F.col("tech").isin(*config.deactivation_techs))
     joined = rows.join(entities, rows["site_id"] == entities["_e_site_id"], "inner")
     return joined.select(

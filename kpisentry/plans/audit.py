@@ -15,8 +15,7 @@ and each exclusion is one join for all technologies and checks.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +35,7 @@ from kpisentry.operators.exclusions import (
 )
 from kpisentry.operators.reshape import Catalogue, catalogue_from_table
 from kpisentry.sources.exports import drop_malformed_rows
-from kpisentry.sources.lookups import (
-    deactivated_site_ids,
-    hour_columns,
-    load_site_register,
-    load_unsync_flags,
-    unsync_flags_fit,
-)
+from kpisentry.sources.lookups import load_unsync_flags
 from kpisentry.sources.tables import read_table
 
 TECHS = (2, 3, 4)
@@ -70,13 +63,15 @@ OUTPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class AuditTables:
-    """The landing tables one audit run reads."""
+    """The tables one audit run reads. ``flags`` are unsync flags that are already one row per site and
+    hour; they replace the matrix."""
 
     kpi_hourly: DataFrame
     site_register: DataFrame
     deactivated_entities: DataFrame
-    unsync_matrix: DataFrame
+    unsync_matrix: DataFrame | None
     catalogue: Catalogue
+    flags: DataFrame | None = None
 
     @property
     def exports(self) -> DataFrame:
@@ -84,72 +79,13 @@ class AuditTables:
 
     @property
     def unsync_flags(self) -> DataFrame:
-        return load_unsync_flags(self.unsync_matrix)
-
-    # Size proofs for broadcasting the lookups, made once per set of tables
-    # (one small job for all three) and shared by every join of a run.
-
-    @cached_property
-    def _fits(self) -> dict[str, bool]:
-        """All three proofs from one job: each lookup contributes at most
-        bound + 1 rows (the unsync matrix bounded by rows x hour columns)."""
-        cap = DEFAULT_CONFIG.broadcast_max_rows
-        n_cols = max(1, len(hour_columns(self.unsync_matrix)))
-        caps = {"register": cap, "deactivated": cap, "unsync": cap // n_cols}
-        sides = {
-            "register": load_site_register(self.site_register).select("site_id"),
-            "deactivated": deactivated_site_ids(self.deactivated_entities),
-            "unsync": self.unsync_matrix.select("site"),
-        }
-        parts = [df.limit(caps[k] + 1).select(F.lit(k).alias("k")) for k, df in sides.items()]
-        probe = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        counts = {r["k"]: r["n"] for r in probe.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return {k: counts.get(k, 0) <= caps[k] for k in caps}
-
-    @property
-    def _register_fits(self) -> bool:
-        return self._fits["register"]
-
-    @property
-    def _deactivated_fits(self) -> bool:
-        return self._fits["deactivated"]
-
-    @property
-    def _unsync_fits(self) -> bool:
-        return self._fits["unsync"]
-
-    def _proof(self, name: str, config: AuditConfig) -> bool | None:
-        if config.broadcast_max_rows != DEFAULT_CONFIG.broadcast_max_rows:
-            return None
-        return getattr(self, name)
-
-    def register_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool | None:
-        """Whether the register provably fits a broadcast (None: check at the join)."""
-        return self._proof("_register_fits", config)
-
-    def deactivated_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool | None:
-        """Whether the listed site IDs provably fit a broadcast."""
-        return self._proof("_deactivated_fits", config)
-
-    def unsync_flags_small(self, config: AuditConfig = DEFAULT_CONFIG) -> bool | None:
-        """Whether the unpivoted flags provably fit a broadcast."""
-        if config.broadcast_max_rows != DEFAULT_CONFIG.broadcast_max_rows:
-            return unsync_flags_fit(self.unsync_matrix, config.broadcast_max_rows)
-        return self._unsync_fits
+        return load_unsync_flags(self.unsync_matrix) if self.flags is None else self.flags
 
     def down_sites(
         self, flagged: DataFrame, config: AuditConfig = DEFAULT_CONFIG, by: tuple[str, ...] = ()
     ) -> DataFrame:
-        """The down-site summary of flagged findings, with the shared proofs."""
-        return summarize_down_sites(
-            flagged,
-            self.site_register,
-            self.deactivated_entities,
-            config,
-            by,
-            self.register_small(config),
-            self.deactivated_small(config),
-        )
+        """The down-site summary of flagged findings."""
+        return summarize_down_sites(flagged, self.site_register, self.deactivated_entities, config, by)
 
 
 def load_audit_tables(spark: SparkSession, tables_dir: str) -> AuditTables:
@@ -169,9 +105,9 @@ def final_findings_from(
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Flagged findings through the three exclusions."""
-    kept = keep_commissioned(flagged, t.site_register, config, extra, t.register_small(config))
-    kept = exclude_deactivated(kept, t.deactivated_entities, config, t.deactivated_small(config))
-    final = exclude_unsynced(kept, t.unsync_flags, config, small=t.unsync_flags_small(config))
+    kept = keep_commissioned(flagged, t.site_register, config, extra)
+    kept = exclude_deactivated(kept, t.deactivated_entities, config)
+    final = exclude_unsynced(kept, t.unsync_flags)
     return final.select(*FINAL_COLUMNS, *extra)
 
 
@@ -350,9 +286,7 @@ def run_audit(
     paths = {name: os.path.join(out_dir, name) for name in OUTPUT_SCHEMAS}
     exports = t.exports
     hour_counts = hour_site_counts(exports).persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = commissioned_only(
-        flag_findings(exports, t.catalogue), t.site_register, config, t.register_small(config)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = commissioned_only(flag_findings(exports, t.catalogue), t.site_register, config).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         findings = final_findings_from(t, flagged, config)
         (
@@ -418,9 +352,7 @@ def write_audit_by_day(
     tables = t
     if days is not None:
         kpi = t.kpi_hourly.where(day_of().isin(*days))
-        tables = AuditTables(
-            kpi, t.site_register, t.deactivated_entities, t.unsync_matrix, t.catalogue
-        )
+        tables = replace(t, kpi_hourly=kpi)
     result = audit_by_day(tables, config)
     (
         result.repartition("day")

@@ -28,7 +28,6 @@ from kpisentry.config import CHECK_NAMES, DEFAULT_CONFIG, AuditConfig
 from kpisentry.functions import extract_site_id, present
 from kpisentry.operators.checks import flag_findings
 from kpisentry.plans.audit import TECHS, AuditTables, day_of
-from kpisentry.session import broadcast_when
 from kpisentry.sources.lookups import deactivated_site_ids, load_site_register
 
 STAGES = ("flagged", "after_commissioned", "after_deactivated", "final")
@@ -74,14 +73,8 @@ def stage_counts(
     flagged = flag_findings(rows_in, t.catalogue).withColumn("site_id", extract_site_id("site"))
     for name in by:
         flagged = flagged.withColumn(name, _BY[name]())
-    reg = broadcast_when(_register_pairs(t, config), t.register_small(config), config.broadcast_max_rows)
-    listed = broadcast_when(
-        deactivated_site_ids(t.deactivated_entities).select(F.col("site_id").alias("_l_site_id")),
-        t.deactivated_small(config),
-        config.broadcast_max_rows,
-    )
-    unsync = broadcast_when(_unsync_matches(t), t.unsync_flags_small(config), config.broadcast_max_rows)
-
+    reg, unsync = _register_pairs(t, config), _unsync_matches(t)
+    listed = deactivated_site_ids(t.deactivated_entities).select(F.col("site_id").alias("_l_site_id"))
     rows = (
         flagged.join(reg, flagged["site_id"].eqNullSafe(reg["_r_site_id"]), "left")
         .join(listed, flagged["site_id"] == listed["_l_site_id"], "left")

@@ -1,4 +1,4 @@
-"""Session set-up, shared work folders and size-checked broadcasts."""
+"""Session set-up and shared work folders."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings the audit relies on: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast), UTC hour keys, and Arrow for the few pandas
@@ -69,27 +68,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a lookup for broadcast only after proving it holds at most
-    ``max_rows`` rows; larger lookups are left to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap.
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
-def broadcast_when(df: DataFrame, small: bool | None, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when ``small`` (a size proof made by the caller) is
-    true, leave it to a shuffle join when false, and check its size here
-    when the caller has no proof."""
-    if small is None:
-        return broadcast_if_small(df, max_rows)
-    return F.broadcast(df) if small else df
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most
-    ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows

@@ -1,86 +1,55 @@
-"""Export files in the exporter's CSV dialect: write and read back.
-
-An export file has a banner line, a header line naming the columns (their
-order may differ between exporters), then one line per data row; values
-holding commas (thousands separators) are quoted.
-
-Spark's CSV reader cannot skip a banner: it would take it as the header. So
-files are read as text with their path, each file's first two lines are
-found by position (line ids are consecutive within a file's first split),
-data lines are grouped by header layout and parsed with ``from_csv`` against
-that layout, and the layouts are aligned by column name. Reading stays
-splittable; values holding line breaks are not supported.
+"""Delivered CSV files: write them and read a folder of them back.
+
+A delivered file has a banner line, a header line naming its columns in any
+order, then one record per data row. Values that hold commas (thousands
+separators), quotes or line breaks are quoted, so a record may span lines.
+
+Spark's CSV parser finds the records of each file; its columns are then placed by
+that file's own header. Any number of header layouts may share a folder. A file is
+read by one task from its first line to its last, since only its beginning tells
+where records and columns lie, and is never held in memory as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpisentry.config import EXPORT_HEADER_NAMES, KPI_COLUMNS
-from kpisentry.session import broadcast_if_small
 
 EXPORT_COLUMNS = ("line_no", "hour_key", "site", "cell", "region", *KPI_COLUMNS, "received_at")
-
-# Header layouts are collected to the driver to build one parser per layout;
-# exporters use a handful, so more than this means the folder is not exports.
-_MAX_LAYOUTS = 1000
+_DIALECT = {"quote": '"', "escape": '"', "emptyValue": "", "lineSep": "\n"}
+# One header cell: quoted (holding doubled quotes) or plain.
+_HEADER_CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
-def _csv_field(c: Column) -> Column:
-    """A CSV field: null as empty, quoted (quotes doubled) when it holds a
-    comma or a quote."""
+def csv_field(c: Column) -> Column:
+    """A CSV field: null as empty, quoted (quotes doubled) where a comma, a quote or a line break asks for it."""
     text = c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(text.rlike('[,"]'), quoted).otherwise(text), F.lit(""))
+    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
-def _layouts() -> list[list[str]]:
-    """Column orders an exporter may use: the KPI block rotated."""
-    fixed = list(EXPORT_COLUMNS[:5])
-    kpis = list(KPI_COLUMNS)
-    return [fixed + kpis[k:] + kpis[:k] + ["received_at"] for k in range(len(kpis))]
+def write_csv_files(lines: DataFrame, out_dir: str) -> None:
+    """Write one CSV file per ``source_file`` below ``out_dir`` (``source_file=<name>/part-*``).
 
-
-def write_export_csv(export_rows: DataFrame, out_dir: str) -> None:
-    """Write one CSV file per source_file below ``out_dir``
-    (``source_file=<name>/part-*``): banner, header, then the file's distinct
-    lines in line_no order. Each file picks one column layout by a hash of
-    its name. All lines of a file go to one task, so a file is never split."""
-    layouts = _layouts()
-    rows = export_rows.dropDuplicates(["source_file", "line_no"]).withColumn(
-        "_layout", F.abs(F.xxhash64("source_file")) % len(layouts)
-    )
-
-    def pick(exprs: list[Column]) -> Column:
-        out = F.when(F.col("_layout") == 0, exprs[0])
-        for k in range(1, len(exprs)):
-            out = out.when(F.col("_layout") == k, exprs[k])
-        return out
-
-    received = F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    field = {c: _csv_field(F.col(c)) for c in EXPORT_COLUMNS if c != "received_at"}
-    field["received_at"] = _csv_field(received)
-    data = rows.select(
-        "source_file",
-        F.col("line_no").alias("_ord"),
-        pick([F.concat_ws(",", *[field[c] for c in lay]) for lay in layouts]).alias("value"),
-    )
-    heads = rows.groupBy("source_file").agg(F.first("_layout").alias("_layout"))
-    banner = heads.select(
-        "source_file",
-        F.lit(-2).cast("long").alias("_ord"),
-        F.concat(F.lit("KPI export "), F.col("source_file")).alias("value"),
-    )
-    header = heads.select(
-        "source_file",
-        F.lit(-1).cast("long").alias("_ord"),
-        pick([F.lit(",".join(lay)) for lay in layouts]).alias("value"),
-    )
-    lines = banner.unionByName(header).unionByName(data)
+    ``lines`` holds ``source_file``, the file's ``header``, a sortable ``place`` in the
+    file and the finished line ``value``. All lines of a file go to one task.
+    """
+    heads = lines.groupBy("source_file").agg(F.min("header").alias("header"))
+    banner = F.struct(F.lit(0).alias("part"), F.concat(F.lit("KPI export "), F.col("source_file")).alias("value"))
+    header = F.struct(F.lit(1).alias("part"), F.col("header").alias("value"))
+    first = heads.select("source_file", F.inline(F.array(banner, header)))
+    rest = lines.select("source_file", F.lit(2).alias("part"), "value", "place")
     (
-        lines.repartition("source_file")
-        .sortWithinPartitions("source_file", "_ord")
+        rest.unionByName(first, allowMissingColumns=True)
+        .repartition("source_file")
+        .sortWithinPartitions("source_file", "part", "place")
         .select("source_file", "value")
         .write.mode("overwrite")
         .partitionBy("source_file")
@@ -88,63 +57,120 @@ def write_export_csv(export_rows: DataFrame, out_dir: str) -> None:
     )
 
 
-def read_export_csv(export_dir: str, spark, max_files: int = 1_000_000) -> DataFrame:
-    """Read a folder of export CSV files (banner, header, data), aligning
-    columns by header name. Returns every column as text plus source_file
-    (the partition folder name when present, else the file name)."""
-    text = spark.read.text(export_dir).select(
-        "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    if "source_file" not in text.columns:
-        text = text.withColumn("source_file", F.col("_name"))
-    # One row per file. Joined by broadcast when its size is proven small, so
-    # a very large file's lines are not all sent to one reducer; otherwise
-    # adaptive execution splits the hot file's partition.
-    first = (
-        text.where(F.col("_block") == 0)
-        .groupBy("_path")
-        .agg(F.min("_id").alias("_first"))
-    )
-    marked = text.join(broadcast_if_small(first, max_files), "_path", "inner").withColumn(
-        "_pos", F.col("_id") - F.col("_first")
+def write_export_csv(export_rows: DataFrame, out_dir: str, headers: dict[str, str] | None = None) -> None:
+    """Write export rows as CSV files, one per source_file with its distinct lines in line_no order.
+
+    ``headers`` maps the columns to write to their header names (default: all
+    columns under their own names). Exporters differ in column order, so each
+    file rotates its KPI columns by a hash of its name.
+    """
+    headers = headers or {c: c for c in EXPORT_COLUMNS}
+    kpis, others = [c for c in headers if c in KPI_COLUMNS], [c for c in headers if c not in KPI_COLUMNS]
+    rows = export_rows.dropDuplicates(["source_file", "line_no"])
+    values = {c: F.col(c) for c in headers}
+    if "received_at" in values:
+        values["received_at"] = F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    turn = F.pmod(F.xxhash64("source_file"), F.lit(len(kpis))).cast("int")
+
+    def line(cell: dict[str, Column]) -> Column:
+        block = F.array(*[cell[c] for c in kpis])
+        turned = F.concat(F.slice(block, turn + 1, len(kpis)), F.slice(block, 1, turn))
+        return F.array_join(F.concat(F.array(*[cell[c] for c in others]), turned), ",")
+
+    write_csv_files(
+        rows.select(
+            "source_file",
+            F.col("line_no").alias("place"),
+            line({c: csv_field(F.lit(h)) for c, h in headers.items()}).alias("header"),
+            line({c: csv_field(v) for c, v in values.items()}).alias("value"),
+        ),
+        out_dir,
     )
-    headers = marked.where(F.col("_pos") == 1).select("_path", F.col("value").alias("_header"))
-    data = marked.where((F.col("_pos") > 1) | (F.col("_block") > 0)).join(
-        broadcast_if_small(headers, max_files), "_path"
-    )
-    layouts = [r[0] for r in headers.select("_header").distinct().limit(_MAX_LAYOUTS + 1).collect()]
-    if len(layouts) > _MAX_LAYOUTS:
-        raise ValueError("too many header layouts for an export folder")
-    if not layouts:
-        return spark.createDataFrame([], "source_file string")
-    options = {"quote": '"', "escape": '"'}
-    names_of = [[n.strip() for n in layout.split(",")] for layout in layouts]
-    # One pass: each line is parsed only by the parser of its own layout,
-    # then every column takes its value from whichever layout holds it.
-    parsed = data.select(
-        "source_file",
-        *[
-            F.when(
-                F.col("_header") == layout,
-                F.from_csv("value", ", ".join(f"`{n}` string" for n in names), options),
-            ).alias(f"_r{k}")
-            for k, (layout, names) in enumerate(zip(layouts, names_of))
-        ],
+
+
+def header_names(spark: SparkSession, folder: str) -> tuple[list[str], int]:
+    """Every column name in the headers of a folder of delivered files, and the width of the widest header."""
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("id")
     )
-    all_names = list(dict.fromkeys(n for names in names_of for n in names))
-    return parsed.select(
-        "source_file",
-        *[
-            F.coalesce(
-                *[F.col(f"_r{k}")[n] for k, names in enumerate(names_of) if n in names]
-            ).alias(n)
-            for n in all_names
-        ],
+    # The lines of a file's first split have consecutive ids, so its first two are the least even and the least odd one.
+    first = F.struct("id", "value")
+    heads = (
+        lines.where("_metadata.file_block_start = 0")
+        .groupBy("path")
+        .agg(F.min(F.when(F.col("id") % 2 == 0, first)).alias("even"), F.min(F.when(F.col("id") % 2 == 1, first)).alias("odd"))
+        .where("even is not null and odd is not null")
     )
+    header = F.greatest("even", "odd")["value"]
+    cells = F.regexp_extract_all(F.rtrim(header, F.lit("\r")), F.lit(_HEADER_CELL), F.lit(1))
+    found = heads.select(cells.alias("cells")).select(F.explode("cells").alias("cell"), F.size("cells").alias("width"))
+    names = found.groupBy("cell").agg(F.max("width").alias("width")).collect()
+    return sorted({header_name(r.cell) for r in names} - {""}), max([r.width for r in names], default=0)
+
+
+def header_name(cell: str | None) -> str:
+    """The column name in a header cell: without quotes, byte order mark and white space around it."""
+    cell = (cell or "").strip("\ufeff \t\r\n")
+    return cell[1:-1].replace('""', '"').strip() if len(cell) > 1 and cell[0] == cell[-1] == '"' else cell
+
+
+def read_export_csv(
+    export_dir: str, spark: SparkSession, expected: tuple[str, ...] = (), merged: dict[str, tuple[str, ...]] = {}
+) -> DataFrame:
+    """Read a folder of delivered CSV files, placing columns by header name.
+
+    Returns ``source_file`` (the partition folder's name when present, else the
+    file's) and every column that any file has, as text. A column that a file
+    lacks is null there; empty text is null. ``expected`` columns exist even if no
+    file has them. ``merged`` maps a new column to headers of which each file has
+    one; ``<column>_header`` then says which. Banners and headers never appear as
+    rows, files without data give none.
+    """
+    found, width = header_names(spark, export_dir)
+    one_of = {h: new for new, headers in merged.items() for h in headers}
+    extra = [c for new in merged for c in (new, f"{new}_header")]
+    # Like Spark's own, column names ignore case: the expected spelling wins, then the first.
+    spelt = {n.lower(): n for n in reversed([*expected, *found]) if n not in one_of and n.lower() != "source_file"}
+    names = [*spelt.values(), *extra]
+    cells = [f"c{i}" for i in range(max(1, width))]
+    records = spark.read.csv(export_dir, schema=", ".join(f"{c} string" for c in cells), multiLine=True, **_DIALECT)
+    file_name = F.col("source_file").cast("string") if "source_file" in records.columns else F.col("_metadata.file_name")
+    records = records.select(F.col("_metadata.file_path").alias("path"), file_name.alias("source_file"), *cells)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, seen, columns, strip = None, 0, None, False
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column("path"))
+            starts = [0, *runs.run_ends.to_pylist()]
+            for value, lo, hi in zip(runs.values.to_pylist(), starts, starts[1:]):
+                if value != path:
+                    path, seen, columns = value, 0, None
+                part = batch.slice(lo, hi - lo)
+                while columns is None and len(part):
+                    # The parser skips a banner without text; the header is then the first record.
+                    cells_here = [part.column(c)[0].as_py() for c in cells]
+                    known = [header_name(c) for c in cells_here]
+                    if seen or (any(known) and all(n in found for n in known if n)):
+                        columns = {spelt.get(n.lower(), n): c for c, n in reversed(list(zip(cells, known)))}
+                        ends = [c for c in cells_here if c]
+                        strip = ends[-1].endswith("\r") if ends else False
+                    part, seen = part.slice(1), seen + 1
+                if len(part):
+                    yield aligned(part, columns, strip)
+
+    def aligned(part: pa.RecordBatch, columns: dict[str, str], strip: bool) -> pa.RecordBatch:
+        nothing = pa.nulls(len(part), pa.string())
+        last = max(columns.values(), key=lambda c: int(c[1:]), default=None)
+        columns = {**columns, **{one_of[h]: c for h, c in columns.items() if h in one_of}}
+        origin = {f"{one_of[h]}_header": pa.array([h] * len(part), pa.string()) for h in columns if h in one_of}
+        out = [part.column("source_file")]
+        for name in names:
+            column = part.column(columns[name]) if name in columns else origin.get(name, nothing)
+            out.append(pc.utf8_rtrim(column, "\r") if strip and columns.get(name) == last else column)
+        return pa.RecordBatch.from_arrays(out, schema=pa.schema([("source_file", pa.string()), *[(n, pa.string()) for n in names]]))
+
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("source_file", *names)])
+    return records.mapInArrow(place, schema)
 
 
 def canonical_names(df: DataFrame, names: dict[str, str] = EXPORT_HEADER_NAMES) -> DataFrame:
@@ -163,22 +189,16 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def read_kpi_csv(export_dir: str, spark) -> DataFrame:
+def read_kpi_csv(export_dir: str, spark: SparkSession, expected: tuple[str, ...] = ()) -> DataFrame:
     """Read a folder of exporter CSV files into export rows: banner skipped,
-    columns aligned by header and renamed to the names used here, every
-    value kept as text."""
-    return canonical_names(read_export_csv(export_dir, spark))
+    columns placed by header and renamed to the names used here, every value
+    kept as text. See :func:`read_export_csv` for ``expected``."""
+    return canonical_names(read_export_csv(export_dir, spark, expected))
 
 
-def export_csv_roundtrip(spark, export_rows: DataFrame, out_dir: str) -> DataFrame:
+def export_csv_roundtrip(spark: SparkSession, export_rows: DataFrame, out_dir: str) -> DataFrame:
     """Write export rows as CSV files and read the folder back; one row per
     distinct (source_file, line_no) with the KPI text as written."""
     write_export_csv(export_rows, out_dir)
-    back = read_kpi_csv(out_dir, spark)
-    return back.select(
-        "source_file",
-        F.col("line_no").cast("long").alias("line_no"),
-        "hour_key",
-        "site",
-        *KPI_COLUMNS,
-    )
+    back = read_kpi_csv(out_dir, spark, EXPORT_COLUMNS)
+    return back.select("source_file", F.col("line_no").cast("long").alias("line_no"), "hour_key", "site", *KPI_COLUMNS)

@@ -56,15 +56,6 @@ def hour_labels(unsync_matrix: DataFrame, label_column: str = "site") -> DataFra
     )
 
 
-def unsync_flags_fit(unsync_matrix: DataFrame, max_rows: int, label_column: str = "site") -> bool:
-    """True when the unpivoted flags (matrix rows x hour columns) hold at
-    most ``max_rows`` rows; decided from the matrix alone, reading at most
-    ``max_rows / hour columns + 1`` of its rows."""
-    n_cols = max(1, len(hour_columns(unsync_matrix, label_column)))
-    cap = max_rows // n_cols
-    return unsync_matrix.select(label_column).limit(cap + 1).count() <= cap
-
-
 def load_unsync_flags(unsync_matrix: DataFrame, label_column: str = "site") -> DataFrame:
     """Unpivot the wide site x hour matrix into (site, site_id, label,
     hour_key, unsync_flag) rows. Null flags and repeated labels are kept."""

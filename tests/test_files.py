@@ -57,3 +57,50 @@ def test_exporter_headers_are_canonicalised(spark):
     )
     both = union_by_name([df.select("site", "thr_2g"), df.select("site", "avail_3g")])
     assert both.count() == 2 and set(both.columns) == {"site", "thr_2g", "avail_3g"}
+
+
+def test_values_keep_line_breaks_quotes_and_spaces(spark):
+    from kpisentry.streaming.landing import LANDING_SCHEMA
+
+    # Made-up lines whose values are hard to carry through a CSV file.
+    sites = ["A0001\nTOWN", "A0002\r\n", 'say "A0003", twice', "  A0004 ", "\\", '"', "", None]
+    cells = {"thr_2g": "1,234.5", "avail_4g": "N/A"}
+    rows = spark.createDataFrame(
+        [tuple(({"source_file": "f", "line_no": i, "site": s} | cells).get(c) for c in LANDING_SCHEMA.names) for i, s in enumerate(sites)],
+        LANDING_SCHEMA,
+    )
+    for given, want in ((rows, sites), (rows.limit(0), [])):
+        back = export_csv_roundtrip(spark, given, os.path.join(tempfile.mkdtemp(prefix="csv-"), "files"))
+        got = [(r.source_file, r.line_no, r.site, r.thr_2g, r.avail_4g, r.thr_4g) for r in back.orderBy("line_no").collect()]
+        assert got == [("f", i, s or None, "1,234.5", "N/A", None) for i, s in enumerate(want)]
+
+
+def test_files_with_odd_beginnings(spark):
+    root = tempfile.mkdtemp(prefix="csv-odd-")
+    # Made-up files: an empty banner, Windows line ends, a byte order mark, no data, nothing at all.
+    files = {"a": "\nsite,k\nA1,7\n", "b": "banner\r\nk,site\r\n1,A2\r\n,A3\r\n", "c": "x\n\ufeffsite,extra\nA4,9\n", "d": "x\nsite,k\n", "e": ""}
+    for name, text in files.items():
+        with open(os.path.join(root, f"{name}.csv"), "w", newline="") as f:
+            f.write(text)
+    got = sorted(tuple(r) for r in read_export_csv(root, spark).select("site", "k", "extra").collect())
+    assert got == [("A1", "7", None), ("A2", "1", None), ("A3", None, None), ("A4", None, "9")]
+
+
+def test_vendor_files_are_told_apart_by_their_header(spark):
+    from kpisentry.sources.vendor import load_vendor_counter_files
+
+    root = tempfile.mkdtemp(prefix="vendor-")
+    # Made-up counter files of two vendors, and one of an unknown one.
+    files = {
+        "a": 'x\nTime,Huawei_LTE_eNodeB,dl_volume_kbyte\n2023-05-01 11:00:00,ENB_A0123L,"1,234"\n2023-05-01 11:00:00,ENB_A0123L,"1,234"\n',
+        "b": "x\nsessions_avg,NSN_BTS,Time\nERR,BSC-0307-A0124,2023-05-01 20:00:00\n",
+        "c": "x\nsessions_avg,NODE,Time\n2,A0125,2023-05-01 20:00:00\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(root, f"{name}.csv"), "w") as f:
+            f.write(text)
+    got = load_vendor_counter_files(spark, root, os.path.join(root, "table")).collect()
+    first = ("VB", "4G", "2023-05-01 11:00:00", "ENB_A0123L", "A0123", "A0123L", 1234.0, None, None)
+    second = ("VC", "2G", "2023-05-01 20:00:00", "BSC-0307-A0124", "A0124", None, None, None, None)
+    third = (None, None, "2023-05-01 20:00:00", None, None, None, None, None, 2.0)
+    assert sorted(map(tuple, got), key=str) == sorted([first, first, second, third], key=str)
