@@ -45,6 +45,9 @@ NUMBER_PATTERN = (
 SITE_ID_PATTERN = r"[A-Z][0-9]{4}"
 NODE_ID_PATTERN = r"[A-Z][0-9]{4}[A-Z]"
 
+# Site names may begin with the controller the site hangs on.
+CONTROLLER_PATTERN = r"BSC-[0-9]{4}"
+
 # Hour keys of the exports look like 2023-05-01 07:00:00.
 HOUR_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00\z"
 

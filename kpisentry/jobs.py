@@ -42,11 +42,22 @@ def _kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_kpi_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the typed export table (malformed 4G rows dropped, every KPI
-    parsed) and return it, read back."""
+    """Write the typed export table (malformed 4G rows dropped and counted,
+    every KPI parsed) and return it, read back."""
     path = work_dir(spark, "typed_exports")
     ex.write_kpi_exports(spark, _kpi(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{path}/rows")
+
+
+def quarantine_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean and quarantined export lines apart; return the quarantined ones with their reasons."""
+    path = work_dir(spark, "quarantine")
+    lines = _kpi(spark, tables_dir)
+    ex.write_quarantine(lines, path)
+    schema = lines.withColumn("reasons", ex.quarantine_reasons()).withColumn("clean", F.lit(True)).schema
+    return spark.read.schema(schema).parquet(path).where("not clean").select(
+        "source_file", "line_no", "region", "received_at", "hour_key", "site", "reasons"
+    )
 
 
 def drop_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,6 +373,21 @@ def current_kpi_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.final_findings(_tables(spark, tables_dir), exports=_current(spark, tables_dir))
 
 
+def findings_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings of each day as first reported and as they stand now."""
+    from kpisentry.plans.restatement import findings_restatement as restatement
+
+    return restatement(_tables(spark, tables_dir))
+
+
+def controller_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which several sites of one controller were down together."""
+    from kpisentry.operators.controllers import controller_outages as outages
+
+    t = _tables(spark, tables_dir)
+    return outages(t.exports, current_kpi_findings(spark, tables_dir), t.site_register)
+
+
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kpisentry.operators.current import revision_changes as changes
 

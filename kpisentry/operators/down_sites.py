@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kpisentry.config import DEFAULT_CONFIG, SOAC_COLUMNS, AuditConfig
 from kpisentry.operators.exclusions import attach_commissioned, remove_deactivated
+from kpisentry.session import checkpoint_root
 
 DOWN_SITE_COLUMNS = ("tech", "site", "site_id", "n_hours", *SOAC_COLUMNS)
 
@@ -47,14 +48,27 @@ def summarize_down_sites(
 
 def order_down_sites(down_sites: DataFrame) -> DataFrame:
     """Rank down sites within each technology, worst first: n_hours
-    descending, then site, then site_id (nulls last). Ties share a rank."""
-    w = Window.partitionBy("tech").orderBy(
-        F.desc("n_hours"), F.asc("site"), F.asc_nulls_last("site_id")
-    )
-    return down_sites.select(
+    descending, then site, then site_id (nulls last). Ties share a rank.
+
+    No task sees a whole technology: the sites are sorted into ranges, counted
+    within each range, and raised by the number of sites in earlier ranges.
+    """
+    order = [F.asc("tech"), F.desc("n_hours"), F.asc("site"), F.asc_nulls_last("site_id")]
+    # Rows that tie become one, so no tie lies on both sides of a boundary.
+    distinct = down_sites.groupBy("tech", "n_hours", "site", "site_id").agg(F.count(F.lit(1)).alias("rows"))
+    checkpoint_root(down_sites.sparkSession)
+    ranges = distinct.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+
+    earlier = Window.partitionBy("tech").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("tech", "range").agg(F.sum("rows").alias("size"))
+    offsets = sizes.select("tech", "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    before = Window.partitionBy("tech", "range").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranges.withColumn("before", F.coalesce(F.sum("rows").over(before), F.lit(0))).join(offsets, ["tech", "range"])
+    return ranked.select(
         "tech",
-        F.rank().over(w).cast("int").alias("rank"),
+        (F.col("offset") + F.col("before") + 1).cast("int").alias("rank"),
         "site",
         "site_id",
         "n_hours",
-    )
+        F.explode(F.sequence(F.lit(1), "rows")).alias("copy"),
+    ).drop("copy")

@@ -392,3 +392,68 @@ GROUP BY 1, 2
 """,
     VENDOR_COUNTERS_CTE.strip(),
 )
+
+_CELLS = "(SELECT DISTINCT source_file, line_no, cell FROM kpi_hourly)"
+_REPORTED = "CAST(try_cast(substr(hour_key, 1, 10) AS DATE) AS TIMESTAMP) + INTERVAL 30 HOUR"
+_KEYS = "f.site, c.cell, f.hour_key, f.tech, f.check_name"
+
+
+def _findings_of(rows: str) -> str:
+    """Distinct findings over the current rows among some of the landed ones."""
+    sql = CURRENT_KPI_FINDINGS_SQL.replace("kpi_hourly", rows)
+    return f"SELECT DISTINCT {_KEYS} FROM ({sql}) f JOIN {_CELLS} c USING (source_file, line_no)"
+
+
+FINDINGS_RESTATEMENT_SQL = f"""
+WITH a AS ({_findings_of(f"(SELECT * FROM kpi_hourly WHERE (received_at AT TIME ZONE 'UTC') <= {_REPORTED})")}),
+b AS ({_findings_of("kpi_hourly")}),
+days AS (
+  SELECT DISTINCT substr(hour_key, 1, 10) AS day FROM {_EXPORTS}
+  WHERE {valid_hour('hour_key')} AND try_cast(substr(hour_key, 1, 10) AS DATE) IS NOT NULL
+),
+grid AS (
+  SELECT day, tech, check_name FROM days, (SELECT unnest([2, 3, 4]) AS tech),
+    (SELECT unnest(['throughput', 'payload', 'availability', 'all_down']) AS check_name)
+),
+both_times AS (
+  SELECT coalesce(a.hour_key, b.hour_key) AS hour_key, coalesce(a.tech, b.tech) AS tech,
+         coalesce(a.check_name, b.check_name) AS check_name, a.tech IS NOT NULL AS x, b.tech IS NOT NULL AS y
+  FROM a FULL JOIN b ON a.site = b.site AND coalesce(a.cell, chr(1)) = coalesce(b.cell, chr(1))
+    AND a.hour_key = b.hour_key AND a.tech = b.tech AND a.check_name = b.check_name
+)
+SELECT g.day, CAST(g.tech AS INTEGER) AS tech, g.check_name, count(*) FILTER (WHERE x) AS n_first,
+       count(*) FILTER (WHERE x AND NOT y) AS n_resolved, count(*) FILTER (WHERE y AND NOT x) AS n_added,
+       count(*) FILTER (WHERE y) AS n_last
+FROM grid g LEFT JOIN both_times f
+  ON substr(f.hour_key, 1, 10) = g.day AND {valid_hour('f.hour_key')} AND f.tech = g.tech AND f.check_name = g.check_name
+GROUP BY ALL
+"""
+
+_JUNK = " OR ".join(f"(NOT {missing(c)} AND {num(c)} IS NULL)" for c in KPI_COLUMNS)
+_HOUR_EXISTS = f"{valid_hour('hour_key')} AND try_cast(substr(hour_key, 1, 10) AS DATE) IS NOT NULL AND substr(hour_key, 12, 2) < '24'"
+
+QUARANTINE_EXPORT_ROWS_SQL = f"""
+SELECT DISTINCT source_file, line_no, region, received_at, hour_key, site, list_filter([
+  CASE WHEN coalesce(contains(thr_4g, '-,'), false) THEN 'malformed_4g' END,
+  CASE WHEN NOT coalesce({_HOUR_EXISTS}, false) THEN 'bad_hour' END,
+  CASE WHEN {site_id('site')} IS NULL THEN 'no_site_id' END,
+  CASE WHEN {_JUNK} THEN 'junk_kpi' END], lambda x: x IS NOT NULL) AS reasons
+FROM kpi_hourly WHERE len(reasons) > 0
+"""
+
+CONTROLLER_OUTAGES_SQL = f"""
+WITH links AS (
+  SELECT DISTINCT {site_id('site')} AS site_id, nullif(regexp_extract(site, 'BSC-[0-9]{{4}}'), '') AS controller FROM {_EXPORTS}
+  WHERE {site_id('site')} IS NOT NULL AND regexp_matches(site, 'BSC-[0-9]{{4}}')
+),
+down AS (SELECT DISTINCT site_id, tech, hour_key FROM ({CURRENT_KPI_FINDINGS_SQL}) WHERE check_name = 'all_down'),
+outages AS (SELECT controller, tech, hour_key, count(*) AS n_down FROM down JOIN links USING (site_id) GROUP BY ALL HAVING count(*) > 1),
+here AS (SELECT DISTINCT {site_id('site')} AS site_id, hour_key FROM {_EXPORTS})
+SELECT *, n_down / n_sites AS share_down FROM (
+SELECT o.controller, o.tech, o.hour_key, o.n_down, count(DISTINCT l.site_id) AS n_sites
+FROM outages o JOIN links l USING (controller) JOIN here h ON h.site_id = l.site_id AND h.hour_key = o.hour_key
+JOIN site_register r ON r.site_id = l.site_id
+WHERE (o.tech = 2 AND {present('r.soac_2g')}) OR (o.tech = 3 AND ({present('r.soac_u2100')} OR {present('r.soac_u900')}))
+   OR (o.tech = 4 AND ({present('r.soac_l1800')} OR {present('r.soac_l2600')} OR {present('r.soac_l900')}))
+GROUP BY ALL)
+"""

@@ -7,15 +7,13 @@ stay distinguishable) and add parsed numbers beside it.
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kpisentry.config import DEFAULT_CONFIG, KPI_COLUMNS, MALFORMED_MARK, AuditConfig
-from kpisentry.functions import extract_site_id, is_missing, parse_number
-
-_log = logging.getLogger(__name__)
+from kpisentry.functions import extract_site_id, hour_start, is_missing, parse_number
 
 
 def is_malformed(df_col: str = "thr_4g"):
@@ -32,11 +30,6 @@ def drop_malformed_rows(kpi_hourly: DataFrame, config: AuditConfig = DEFAULT_CON
     return kpi_hourly.where(~is_malformed(config.malformed_column))
 
 
-def count_malformed_rows(kpi_hourly: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> int:
-    """Number of rows :func:`drop_malformed_rows` removes (one narrow scan)."""
-    return kpi_hourly.select(F.count_if(is_malformed(config.malformed_column))).first()[0]
-
-
 def read_kpi_exports(kpi_hourly: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The typed export table: identity columns, site ID, raw KPI text and,
     for every KPI, its parsed number ``n_<column>``."""
@@ -61,12 +54,44 @@ def write_kpi_exports(
     path: str,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> dict[str, int]:
-    """Write the typed export table as Parquet and report how many malformed
-    rows were dropped. A rerun replaces the previous output."""
-    n_dropped = count_malformed_rows(kpi_hourly, config)
-    _log.info("dropping %d export rows with a malformed 4G throughput", n_dropped)
-    read_kpi_exports(kpi_hourly, config).write.mode("overwrite").parquet(path)
-    return {"malformed_dropped": n_dropped}
+    """Write the typed export table as Parquet (``rows``) and beside it how many
+    rows were read and dropped as malformed (``report``), counted in the same
+    pass. A rerun replaces the previous output."""
+    seen = Observation("typed exports")
+    counts = F.count_if(is_malformed(config.malformed_column)).alias("malformed_dropped"), F.count("*").alias("rows_read")
+    read_kpi_exports(kpi_hourly.observe(seen, *counts), config).write.mode("overwrite").parquet(f"{path}/rows")
+    spark.createDataFrame([seen.get], "malformed_dropped long, rows_read long").write.mode("overwrite").parquet(f"{path}/report")
+    return seen.get
+
+
+# Why a line cannot be judged by the audit, in the order in which reasons are listed.
+QUARANTINE_REASONS = ("malformed_4g", "bad_hour", "no_site_id", "junk_kpi")
+
+
+def quarantine_reasons() -> Column:
+    """All reasons that apply to an export line, as an array; empty for a clean line."""
+    junk = [~is_missing(c) & parse_number(c).isNull() for c in KPI_COLUMNS]
+    applies = {
+        "malformed_4g": is_malformed(),
+        "bad_hour": hour_start("hour_key").isNull(),
+        "no_site_id": extract_site_id("site").isNull(),
+        "junk_kpi": reduce(Column.__or__, junk),
+    }
+    return F.array_compact(F.array(*[F.when(applies[name], F.lit(name)) for name in QUARANTINE_REASONS]))
+
+
+def write_quarantine(kpi_hourly: DataFrame, path: str) -> dict[str, int]:
+    """Split landed lines into ``clean=true`` and ``clean=false`` below ``path`` in one pass.
+
+    Lines loaded twice count once. All columns stay, with the ``reasons`` beside
+    them. Returns the number of ``clean`` and ``quarantined`` lines.
+    """
+    seen = Observation("quarantine")
+    lines = kpi_hourly.dropDuplicates(["source_file", "line_no"]).withColumn("reasons", quarantine_reasons())
+    clean = F.size("reasons") == 0
+    lines = lines.observe(seen, F.count_if(clean).alias("clean"), F.count_if(~clean).alias("quarantined"))
+    lines.withColumn("clean", clean).write.mode("overwrite").partitionBy("clean").parquet(path)
+    return seen.get
 
 
 def parsed_cells(kpi_hourly: DataFrame) -> DataFrame:

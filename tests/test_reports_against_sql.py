@@ -51,6 +51,9 @@ CASES = [
     (jobs.outage_episodes, rs.OUTAGE_EPISODES_SQL),
     (jobs.findings_hour_of_day_profile, rs.FINDINGS_HOUR_OF_DAY_PROFILE_SQL),
     (jobs.site_findings_streaks, rs.SITE_FINDINGS_STREAKS_SQL),
+    (jobs.findings_restatement, rs.FINDINGS_RESTATEMENT_SQL),
+    (jobs.quarantine_export_rows, rs.QUARANTINE_EXPORT_ROWS_SQL),
+    (jobs.controller_outages, rs.CONTROLLER_OUTAGES_SQL),
     (jobs.counter_throughput_consistency, rs.COUNTER_THROUGHPUT_CONSISTENCY_SQL),
 ]
 
