@@ -66,6 +66,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run and nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All batch partitions written by :func:`write_batch` (empty if none)."""
     return read_or_empty(spark, table_dir, f"{schema}, batch_id bigint")

@@ -75,9 +75,9 @@ def test_every_line_is_clean_or_quarantined(spark, landed, tmp_path):
     missing = good | {"thr_2g": "N/A", "payload_2g": "", "avail_2g": "-1"}
     lines = landed([good, *[row for row, _ in bad.values()], missing, good | {"line_no": 0}])
     assert write_quarantine(lines, str(tmp_path / "lines")) == {"clean": 2, "quarantined": 4}
-    split = {r.line_no: r for r in spark.read.parquet(str(tmp_path / "lines")).collect()}
-    assert {n: r.reasons for n, r in split.items() if not r.clean} == {n: reasons for n, (_, reasons) in bad.items()}
-    assert {n for n, r in split.items() if r.clean} == {0, 5}
+    split = {r.line_no: r for r in spark.read.parquet(str(tmp_path / "lines")).selectExpr("*", "clean = 'true' as good").collect()}
+    assert {n: r.reasons for n, r in split.items() if not r.good} == {n: reasons for n, (_, reasons) in bad.items()}
+    assert {n for n, r in split.items() if r.good} == {0, 5}
 
     assert write_kpi_exports(spark, lines, str(tmp_path / "typed")) == {"malformed_dropped": 1, "rows_read": 7}
     assert spark.read.parquet(str(tmp_path / "typed" / "report")).first().malformed_dropped == 1

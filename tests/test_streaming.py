@@ -12,7 +12,7 @@ import pytest
 
 from kpisentry.plans.audit import load_audit_tables
 from kpisentry.streaming import streaming_sql as sq
-from kpisentry.streaming.coverage import current_coverage, start_coverage_stream
+from kpisentry.streaming.coverage import current_coverage, open_pairs, start_coverage_stream
 from kpisentry.streaming.counters import (
     current_alerts,
     current_down_counts,
@@ -20,7 +20,7 @@ from kpisentry.streaming.counters import (
     start_late_file_stream,
 )
 from kpisentry.streaming.findings import start_findings_stream
-from kpisentry.streaming.ingest import TYPED_COLUMNS, read_typed_table, start_ingest_stream
+from kpisentry.streaming.ingest import TYPED_COLUMNS, ingested_files, read_typed_table, start_ingest_stream
 from kpisentry.streaming.landing import read_landing_stream, read_or_empty
 from kpisentry.plans.audit import FINDINGS_SCHEMA
 from tests.conftest import assert_same_rows, duck
@@ -84,6 +84,10 @@ def test_streaming_coverage(spark, odd, landing):
     for r in full.collect():
         start = datetime.strptime(r["hour_key"], "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
         assert r["final"] == (start + timedelta(hours=7) < latest), r["hour_key"]
+    # Finished hours have left the state.
+    kept = {r.hour_key for r in open_pairs(spark, out).select("hour_key").distinct().collect()}
+    assert kept == {r["hour_key"] for r in full.collect() if not r["final"]}
+    assert len(full.collect()) > len(kept)
 
 
 def test_late_file_alerts_once(spark, odd, landing):
@@ -96,3 +100,6 @@ def test_incremental_ingest_each_line_once(spark, odd, landing):
     out = _run_twice(spark, landing, start_ingest_stream, "ingest")
     df = read_typed_table(spark, out).select(*TYPED_COLUMNS[:15])
     assert_same_rows(df, duck(odd), sq.INCREMENTAL_EXPORT_INGEST_SQL)
+    record = ingested_files(spark, out)
+    names = {r.source_file for r in record.select("source_file").distinct().collect()}
+    assert names == {r[0] for r in duck(odd).sql("SELECT DISTINCT source_file FROM kpi_hourly").fetchall()}
