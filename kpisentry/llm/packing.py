@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,15 +27,19 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_BYTES = 32 << 20
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 22
 
 
-def best_fill(counts: dict[int, int], room: int) -> list[int]:
-    """The lengths, out of a stock of ``counts``, whose sum comes closest to ``room`` from below."""
+def best_fill(lengths: list[int], stock: dict[int, list], room: int) -> list[int]:
+    """The lengths, out of ``stock``, whose sum comes closest to ``room`` from below.
+
+    ``lengths`` are the keys of ``stock`` in ascending order.
+    """
     mask, full = (1 << (room + 1)) - 1, 1 << room
     reach, steps = 1, []
-    for length in sorted((x for x in counts if x <= room), reverse=True):
-        for _ in range(min(counts[length], room // length)):
+    for at in range(bisect_right(lengths, room) - 1, -1, -1):
+        length = lengths[at]
+        for _ in range(min(len(stock[length]), room // length)):
             grown = reach | (reach << length) & mask
             if grown == reach:
                 break
@@ -55,22 +60,22 @@ def best_fill(counts: dict[int, int], room: int) -> list[int]:
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """A bin and the place in it for each length; no bin holds more than ``capacity``."""
     order = np.argsort(lengths, kind="stable")
-    stock = {int(k): [int(i) for i in order[a:b]] for k, a, b in _runs(lengths[order])}
-    counts = {k: len(v) for k, v in stock.items()}
+    stock = {int(k): order[a:b].tolist() for k, a, b in _runs(lengths[order])}
+    left = sorted(stock)
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    longest, bin_ = sorted(counts), 0
-    while longest:
-        top = longest[-1]
-        if not counts.get(top):
-            longest.pop()
-            continue
-        counts[top] -= 1
-        at = 0
-        for length in (top, *best_fill({k: n for k, n in counts.items() if n}, capacity - top)):
-            i = stock[length].pop()
-            bins[i], offsets[i] = bin_, at
-            at += length
-        counts = {k: len(v) for k, v in stock.items() if v}
+    bin_ = 0
+
+    def place(length: int, at: int) -> int:
+        i = stock[length].pop()
+        if not stock[length]:
+            del stock[length], left[bisect_left(left, length)]
+        bins[i], offsets[i] = bin_, at
+        return at + length
+
+    while left:
+        at = place(left[-1], 0)
+        for length in best_fill(left, stock, capacity - at):
+            at = place(length, at)
         bin_ += 1
     return bins, offsets
 

@@ -15,7 +15,7 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,10 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of texts; keeps the ids of pieces already seen, up to a bound."""
+    """Token ids of texts; keeps the ids of pieces already seen.
+
+    After ``_MOST_PIECES`` new pieces, those not met again since the last clearance go.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -89,12 +92,20 @@ class Encoder:
         self.find_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))).finditer
         # Added tokens are found before a text is cut; a piece that only looks like one after folding is ordinary text.
         self.tokenizer.encode_special_tokens = self.cuts
-        self._forget()
-
-    def _forget(self) -> None:
         self.slots: dict[str, int] = {}
-        self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.starts, self.sizes = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+        self.flat, self.used, self.kept = np.zeros(1 << 16, np.uint32), 0, 0
+        self.starts, self.sizes, self.met = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64), np.zeros(1 << 14, bool)
+
+    def _clear(self) -> None:
+        """Drop the pieces that no text has met since the last clearance."""
+        met = self.met[: len(self.slots)]
+        keep = np.flatnonzero(met)
+        self.slots = dict(zip(compress(self.slots, met.tolist()), range(len(keep))))
+        ids = pick(self.flat, self.starts[keep], self.sizes[keep])
+        self.flat[: len(ids)], self.used, self.kept = ids, len(ids), len(keep)
+        self.sizes[: len(keep)] = self.sizes[keep]
+        self.starts[: len(keep)] = np.cumsum(self.sizes[: len(keep)]) - self.sizes[: len(keep)]
+        self.met[:] = False
 
     def _added_tokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Start, end and id of each added token in the texts, one per row."""
@@ -116,6 +127,7 @@ class Encoder:
             while last > len(self.starts):
                 self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
                 self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+                self.met = np.concatenate([self.met, np.zeros_like(self.met)])
             self.flat[self.used : self.used + len(flat)] = flat
             self.sizes[first:last] = sizes
             self.starts[first:last] = self.used + np.cumsum(sizes) - sizes
@@ -135,10 +147,11 @@ class Encoder:
         buffer = pa.py_buffer(_FOLDED[data] if self.folds else data)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), buffer).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.slots) + len(distinct) > _MOST_PIECES:
-            self._forget()
+        if len(self.slots) - self.kept > _MOST_PIECES:
+            self._clear()
         self._learn([p for p in distinct if p not in self.slots])
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
+        self.met[slots] = True
         slots = slots[pieces.indices.to_numpy()] if len(distinct) else slots
         sizes = self.sizes[slots]
         if len(added):
