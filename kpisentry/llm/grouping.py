@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +19,6 @@ def others(docs: DataFrame, taken: list[str]) -> Column:
     return F.struct(*[docs[f"`{c}`"] for c in names]) if names else F.lit(None).cast("struct<none:int>")
 
 
-def whole_documents(
-    docs: DataFrame, text_column: str, columns: list[str] | None = None
-) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.Array]]:
-    """The documents (all columns, or ``columns``) as one struct ``document``, and a function that
-    finds the texts in a batch of them. A text inside the struct is not sent to Python a second time."""
-    names = columns or docs.columns
-    document = F.struct(*[docs[f"`{c}`"] for c in names]).alias("document")
-    if text_column in names:
-        place = names.index(text_column)
-        return docs.select(document), lambda batch: pc.struct_field(batch.column("document"), [place])
-    return docs.select(document, docs[text_column].alias("text")), lambda batch: batch.column("text")
-
-
 def in_groups(
     docs: DataFrame, id_column: str, text_column: str, parts: int, carry: bool = False
 ) -> DataFrame:

@@ -25,11 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kpisentry.llm.components import connected_components
 from kpisentry.llm.decontamination import normalised_words
-from kpisentry.llm.grouping import whole_documents
 from kpisentry.llm.scratch import Scratch
 from kpisentry.llm.words import mix, mixed_seed, text_buffer, text_slices, window_hashes, window_starts
 
@@ -179,7 +177,7 @@ def near_duplicate_classes(
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
 ) -> DataFrame:
-    """One row per document: ``id``, ``content`` (a hash of its words), ``class_id`` and ``kept``.
+    """One row per document: ``id``, ``content`` (a hash of its words, null if it has none), ``class_id`` and ``kept``.
 
     Documents are linked if the weighted Jaccard similarity of their runs of
     five words (lower-case words of letters and digits; a shorter text is one
@@ -221,7 +219,7 @@ def near_duplicate_classes(
     own = F.struct("id", "content", "size")
     return joined.select(
         "id",
-        "content",
+        F.when(F.col("size") > 0, F.col("content")).alias("content"),
         F.when(F.col("size") > 0, F.col("root.id")).otherwise(F.col("id")).alias("class_id"),
         ((F.col("size") == 0) | (own == F.col("root"))).alias("kept"),
     )
@@ -312,28 +310,28 @@ def common_counts(flat: np.ndarray, sizes: np.ndarray, rows: np.ndarray, columns
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, all columns unchanged, with one left of each class of near duplicates."""
-    classes = near_duplicate_classes(docs, id_column, text_column)
+    classes = near_duplicate_classes(docs, id_column, text_column).filter("content is not null")
     gone = classes.filter(~F.col("kept")).select("id", "content").distinct()
     repeated = classes.filter("kept").groupBy("id", "content").count().filter("count > 1").select("id", "content")
 
-    rows, texts_of = whole_documents(docs, text_column)
-
-    def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = texts_of(batch)
-            _, all_bounds = text_buffer(texts)
-            for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
-                content, _ = _contents(*text_buffer(texts.slice(lo, hi - lo)))
-                document = batch.column("document").slice(lo, hi - lo)
-                yield pa.RecordBatch.from_pydict({"document": document, "content": pa.array(content.view(np.int64))})
-
-    schema = T.StructType([rows.schema["document"], T.StructField("content", T.LongType())])
-    rows = rows.mapInArrow(with_content, schema)
+    @F.arrow_udf("long")
+    def content_of(texts: pa.Array) -> pa.Array:
+        _, all_bounds = text_buffer(texts)
+        found = [pa.array([], pa.int64())]
+        for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
+            content, _ = _contents(*text_buffer(texts.slice(lo, hi - lo)))
+            found.append(pa.array(content.view(np.int64), mask=content == 0))  # no words hash to 0
+        return pa.concat_arrays(found)
+
+    # Only texts go to Python; the documents stay where they are.
+    whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document")
+    rows = docs.select(whole, content_of(docs[text_column]).alias("content"))
     identity = F.col("document").getField(id_column).cast("long")
     same = lambda other: identity.eqNullSafe(other["id"]) & (rows["content"] == other["content"])
     left = rows.join(gone, same(gone), "left_anti")
     if not repeated.isEmpty():  # the same words twice under one id
-        left = left.withColumn("id", identity).dropDuplicates(["id", "content"])
+        own = F.when(F.col("content").isNull(), F.monotonically_increasing_id())
+        left = left.withColumns({"id": identity, "own": own}).dropDuplicates(["id", "content", "own"])
     return left.select("document.*")
 
 

@@ -18,10 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kpisentry.llm.decontamination import normalised_words
-from kpisentry.llm.grouping import whole_documents
 from kpisentry.llm.words import VISIBLE, byte_class, find_words, text_buffer, text_slices, window_hashes, window_starts
 
 TRAINING_ROWS = 16_000
@@ -228,21 +226,17 @@ def score_quality(
     Every row is scored over its whole text; null texts count as empty ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows, texts_of = whole_documents(docs, text_column, columns)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = texts_of(batch)
-            _, all_bounds = text_buffer(texts)
-            found = [
-                shared.value.scores(*text_buffer(texts.slice(lo, hi - lo)))
-                for lo, hi in text_slices(all_bounds, _SLICE_BYTES)
-            ]
-            scores = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_pydict({"document": batch.column("document"), "score": pa.array(scores)})
-
-    schema = T.StructType([rows.schema["document"], T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(score, schema)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        _, all_bounds = text_buffer(texts)
+        slices = text_slices(all_bounds, _SLICE_BYTES)
+        found = [shared.value.scores(*text_buffer(texts.slice(lo, hi - lo))) for lo, hi in slices]
+        return pa.array(np.concatenate([np.zeros(0), *found]))
+
+    # Only texts go to Python; the documents stay where they are.
+    document = F.struct(*[docs[f"`{c}`"] for c in columns or docs.columns]).alias("document")
+    return docs.select(document, score(docs[text_column]).alias("score"))
 
 
 def document_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -287,3 +287,9 @@ def test_digest_of_what_is_left(spark, data_root):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
     want = {i: (n, gone, hashlib.sha256(t.encode()).hexdigest()) for i, (n, gone, t) in expected_without_repeats(rows).items()}
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages_report(spark, tables).collect()} == want
+
+
+def test_texts_without_words_are_no_duplicates(documents):
+    rows = [(None, None), (None, ""), (None, " "), (None, "..."), (4, "!"), (4, "!"), (5, PASSAGE), (5, PASSAGE), (6, PASSAGE)]
+    kept = drop_near_duplicates(documents(rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([*rows[:6], (5, PASSAGE)])
