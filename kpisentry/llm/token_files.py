@@ -39,7 +39,7 @@ from kpisentry.session import work_dir
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_BYTES = 32 << 20
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 4 << 20
 _MOST_ROUNDS = 6
 _LEAST_COUNT = 16
 _TABLE_BITS = 20
@@ -70,13 +70,14 @@ def compress(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         inside[ends[(ends >= 0) & (ends < len(keys))]] = False
         crowded = np.bincount(slots[inside], minlength=1 << _TABLE_BITS) >= _LEAST_COUNT
         at = np.flatnonzero(inside & crowded[slots])
-        coded = pa.array(keys[at]).dictionary_encode()
+        coded, n_keys = pa.array(keys[at]).dictionary_encode(), len(keys)
+        del keys, slots, inside
         pairs, place = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         counts = np.bincount(place, minlength=len(pairs))
         counts[counts < _LEAST_COUNT] = 0
         if len(pairs) > most - n:
             counts[np.argsort(-counts, kind="stable")[max(0, most - n) :]] = 0
-        rank = np.zeros(len(keys) + 2, np.int64)
+        rank = np.zeros(n_keys + 2, np.int32)
         rank[at + 1] = counts[place]
         taken = (rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:])
         heads = taken[at]

@@ -15,12 +15,14 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from kpisentry.llm.words import Words, text_buffer
+
 _MOST_PIECES = 400_000
 
 
@@ -69,7 +71,7 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of texts; keeps the ids of pieces already seen.
+    """Token ids of texts; keeps the ids of pieces already seen, each under a 64-bit hash of its text.
 
     After ``_MOST_PIECES`` new pieces, those not met again since the last clearance go.
     """
@@ -92,20 +94,16 @@ class Encoder:
         self.find_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))).finditer
         # Added tokens are found before a text is cut; a piece that only looks like one after folding is ordinary text.
         self.tokenizer.encode_special_tokens = self.cuts
-        self.slots: dict[str, int] = {}
-        self.flat, self.used, self.kept = np.zeros(1 << 16, np.uint32), 0, 0
-        self.starts, self.sizes, self.met = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64), np.zeros(1 << 14, bool)
+        # Hashes of the known pieces in order; their ids are ``flat[start : start + size]``.
+        self.known, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes, self.met, self.kept = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool), 0
 
     def _clear(self) -> None:
         """Drop the pieces that no text has met since the last clearance."""
-        met = self.met[: len(self.slots)]
-        keep = np.flatnonzero(met)
-        self.slots = dict(zip(compress(self.slots, met.tolist()), range(len(keep))))
-        ids = pick(self.flat, self.starts[keep], self.sizes[keep])
-        self.flat[: len(ids)], self.used, self.kept = ids, len(ids), len(keep)
-        self.sizes[: len(keep)] = self.sizes[keep]
-        self.starts[: len(keep)] = np.cumsum(self.sizes[: len(keep)]) - self.sizes[: len(keep)]
-        self.met[:] = False
+        self.flat = pick(self.flat, self.starts[self.met], self.sizes[self.met])
+        self.known, self.sizes = self.known[self.met], self.sizes[self.met]
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        self.met, self.kept = np.zeros(len(self.known), bool), len(self.known)
 
     def _added_tokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Start, end and id of each added token in the texts, one per row."""
@@ -116,23 +114,27 @@ class Encoder:
                 found += [(*m.span(), self.added[m[0]]) for m in self.find_added(raw, lo, hi)]
         return np.array(found, np.int64).reshape(-1, 3)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: pa.Array, hashes: np.ndarray) -> None:
+        """Add pieces that are not known yet, given in order of their hashes."""
+        sizes, flat = [], [self.flat]
         for lo in range(0, len(pieces), 20_000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[lo : lo + 20_000], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-            first, last = len(self.slots), len(self.slots) + len(ids)
-            while self.used + len(flat) > len(self.flat):
-                self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-            while last > len(self.starts):
-                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-                self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-                self.met = np.concatenate([self.met, np.zeros_like(self.met)])
-            self.flat[self.used : self.used + len(flat)] = flat
-            self.sizes[first:last] = sizes
-            self.starts[first:last] = self.used + np.cumsum(sizes) - sizes
-            self.used += len(flat)
-            self.slots.update(zip(pieces[lo : lo + 20_000], range(first, last)))
+            some = pieces.slice(lo, 20_000).to_pylist()
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int32, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        sizes = np.concatenate(sizes)
+        starts = len(self.flat) + np.cumsum(sizes, dtype=np.int64) - sizes
+        at = np.searchsorted(self.known, hashes)
+        self.flat = np.concatenate(flat)
+        self.known, self.met = np.insert(self.known, at, hashes), np.insert(self.met, at, False)
+        self.starts, self.sizes = np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece stands among the known ones, and whether it is one."""
+        if not len(self.known):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return at, self.known[at] == hashes
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the bounds of each text's ids."""
@@ -146,14 +148,20 @@ class Encoder:
         edges = np.append(starts, len(data)).astype(np.int64)
         buffer = pa.py_buffer(_FOLDED[data] if self.folds else data)
         pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), buffer).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.slots) - self.kept > _MOST_PIECES:
+        spelt, edges = text_buffer(pieces.dictionary)
+        hashes = Words(spelt, edges[:-1], edges[1:], edges[:1]).hashes()
+        order = np.argsort(hashes)  # searching in order is several times faster
+        hashes = hashes[order]
+        if len(self.known) - self.kept > _MOST_PIECES:
             self._clear()
-        self._learn([p for p in distinct if p not in self.slots])
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
+        slots, found = self._find(hashes)
+        if not found.all():
+            new = np.flatnonzero(~found)
+            self._learn(pieces.dictionary.take(pa.array(order[new])), hashes[new])
+            slots, _ = self._find(hashes)
         self.met[slots] = True
-        slots = slots[pieces.indices.to_numpy()] if len(distinct) else slots
-        sizes = self.sizes[slots]
+        slots = slots[np.argsort(order)][pieces.indices.to_numpy()]
+        sizes = self.sizes[slots].astype(np.int64)
         if len(added):
             at = np.searchsorted(starts, added[:, 0])
             sizes[at] = 1
