@@ -27,6 +27,7 @@ from kpisentry.llm.words import (
     Words,
     covered,
     find_words,
+    released,
     text_buffer,
     text_slices,
     window_hashes,
@@ -136,7 +137,7 @@ def _rebuilt(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBa
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in released(batches):
         _, bounds = text_buffer(batch.column("text"))
         for lo, hi in text_slices(bounds, _SLICE_BYTES):
             part = batch.slice(lo, hi - lo)

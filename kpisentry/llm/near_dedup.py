@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kpisentry.llm.components import connected_components
 from kpisentry.llm.decontamination import normalised_words
 from kpisentry.llm.scratch import Scratch
-from kpisentry.llm.words import mix, mixed_seed, text_buffer, text_slices, window_hashes, window_starts
+from kpisentry.llm.words import mix, mixed_seed, released, text_buffer, text_slices, window_hashes, window_starts
 
 PHRASE_WORDS = 5
 SIMILARITY = 0.8
@@ -104,7 +104,7 @@ def _described(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     """Of each document with words: its hashes, number of phrases and band hashes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             _, all_bounds = text_buffer(batch.column("text"))
             for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
                 part = batch.slice(lo, hi - lo)
@@ -134,7 +134,7 @@ def _phrase_lists(texts: DataFrame) -> DataFrame:
     """Of each document: ``node`` and its phrases as numbers, the k-th repeat of one told from the others."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             _, all_bounds = text_buffer(batch.column("text"))
             for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
                 part = batch.slice(lo, hi - lo)
@@ -315,7 +315,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     repeated = classes.filter("kept").groupBy("id", "content").count().filter("count > 1").select("id", "content")
 
     @F.arrow_udf("long")
-    def content_of(texts: pa.Array) -> pa.Array:
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(contents, released(batches))
+
+    def contents(texts: pa.Array) -> pa.Array:
         _, all_bounds = text_buffer(texts)
         found = [pa.array([], pa.int64())]
         for lo, hi in text_slices(all_bounds, _SLICE_BYTES):

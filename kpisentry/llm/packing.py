@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpisentry.llm.tokens import encoder
-from kpisentry.llm.words import text_buffer, text_slices
+from kpisentry.llm.words import released, text_buffer, text_slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -92,7 +92,7 @@ def token_pieces(
     ``length``, ``ids_crc32`` and, with ``keep_ids``, ``token_ids``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             _, all_bounds = text_buffer(batch.column("text"))
             for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
                 part = batch.slice(lo, hi - lo)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpisentry.llm.decontamination import normalised_words
-from kpisentry.llm.words import VISIBLE, byte_class, find_words, text_buffer, text_slices, window_hashes, window_starts
+from kpisentry.llm.words import VISIBLE, byte_class, find_words, released, text_buffer, text_slices, window_hashes, window_starts
 
 TRAINING_ROWS = 16_000
 ACCEPTED_SCORE = 0.3
@@ -191,7 +191,7 @@ def train_quality_model(
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             _, all_bounds = text_buffer(batch.column("text"))
             for lo, hi in text_slices(all_bounds, _SLICE_BYTES):
                 part = batch.slice(lo, hi - lo)
@@ -228,7 +228,10 @@ def score_quality(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(scores, released(batches))
+
+    def scores(texts: pa.Array) -> pa.Array:
         _, all_bounds = text_buffer(texts)
         slices = text_slices(all_bounds, _SLICE_BYTES)
         found = [shared.value.scores(*text_buffer(texts.slice(lo, hi - lo))) for lo, hi in slices]

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpisentry.llm.tokens import encoder, pick
-from kpisentry.llm.words import text_buffer, text_slices
+from kpisentry.llm.words import released, text_buffer, text_slices
 from kpisentry.session import work_dir
 
 END_ID = 2
@@ -137,7 +137,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = 0
-        for batch in batches:
+        for batch in released(batches):
             _, all_bounds = text_buffer(batch.column("text"))
             for lo, hi in text_slices(all_bounds, _BLOCK_BYTES):
                 part = batch.slice(lo, hi - lo)
@@ -179,7 +179,7 @@ def read_token_files(spark: SparkSession, path: str, keep_ids: bool = True) -> D
     starts = starts.select("shard", "block", (F.col("before") + F.col("within")).alias("first"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for row in batch.to_pylist():
                 tokens = block_tokens(row)
                 sizes = np.array(row["n_tokens"], np.int64)

@@ -8,6 +8,7 @@ must rule out chance matches takes two of them with different seeds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -164,6 +165,17 @@ def covered(starts: np.ndarray, sizes: np.ndarray | int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; after each, memory that Arrow keeps for later goes back to the system.
+
+    A worker process outlives its task and shares the executor's memory with the tasks after it.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_slices(bounds: np.ndarray, most: int) -> list[tuple[int, int]]:
     """Ranges of texts of at most ``most`` bytes each; a longer text stands alone."""
     out, lo, n = [], 0, len(bounds) - 1
