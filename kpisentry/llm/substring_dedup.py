@@ -1,16 +1,14 @@
 """Remove passages that already occur earlier in the corpus.
 
-The corpus is parsed against itself in the manner of relative Lempel-Ziv: each
-document becomes literal words and *factors*, copies of a run of words that
-starts earlier (in a document of a smaller id, or further up in the same one).
-Rows of the same id, or without one, are documents of their own; their order is
-that of their groups and, in a group, of their texts.
-The reference is an index of all places of the corpus, cut into blocks by the
-hash of the words there, and each document is looked up in every block that can
-hold its words. A factor grows while the next window of words continues at the
-next place of its source; where it ends, the next window is looked up anew, so
-that no copy across a boundary is missed. Words covered by a factor of at
-least ``window`` words are duplicates.
+A window of ``window`` words is a duplicate if the same words start earlier (in a
+document of a smaller id, or further up in the same one), and every word in such a
+window goes. Rows of the same id, or without one, are documents of their own; their
+order is that of their groups and, in a group, of their texts.
+
+What each document has in common with earlier places is given as *factors*, as in a
+relative Lempel-Ziv parse: neighbouring windows whose earliest places follow each
+other make one factor. Factors describe the copies; they are not extended greedily
+and do not decide which words go.
 
 Steps, each over groups of documents that fit a task:
 
@@ -59,6 +57,7 @@ class _Windows:
     """The windows of a group's documents, in order of document id, text and start."""
 
     def __init__(self, group: pa.Table, size: int):
+        pa.default_memory_pool().release_unused()  # what the group before has left
         ids = group["id"].fill_null(_LAST).to_numpy()
         order = np.argsort(ids, kind="stable")
         tied = np.diff(ids[order]) == 0
