@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpisentry.llm.grouping import GROUP_BYTES, group_count, in_groups
-from kpisentry.llm.words import VISIBLE, Words, covered, find_words, text_buffer, window_hashes, window_starts
+from kpisentry.llm.words import VISIBLE, Words, covered, find_words, release_memory, text_buffer, window_hashes, window_starts
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
@@ -57,7 +57,7 @@ class _Windows:
     """The windows of a group's documents, in order of document id, text and start."""
 
     def __init__(self, group: pa.Table, size: int):
-        pa.default_memory_pool().release_unused()  # what the group before has left
+        release_memory()  # what the group before has left
         ids = group["id"].fill_null(_LAST).to_numpy()
         order = np.argsort(ids, kind="stable")
         tied = np.diff(ids[order]) == 0

@@ -8,6 +8,7 @@ must rule out chance matches takes two of them with different seeds.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -165,15 +166,23 @@ def covered(starts: np.ndarray, sizes: np.ndarray | int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches; after each, memory that Arrow keeps for later goes back to the system.
+def release_memory() -> None:
+    """Give memory that Arrow and the C library keep for later back to the system.
 
     A worker process outlives its task and shares the executor's memory with the tasks after it.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with unused memory given back after each."""
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def text_slices(bounds: np.ndarray, most: int) -> list[tuple[int, int]]:
