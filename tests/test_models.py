@@ -31,6 +31,20 @@ def test_clusters_recover_separated_groups(spark):
     assert all(r["cluster_size"] == 6 for r in out)
 
 
+def test_clustering_computes_the_daily_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"S{s:04d}", "2023-05-01", 2, 24, 10.0 ** (s % 3), 50.0, 99.0, 0) for s in range(30)]
+    daily = spark.createDataFrame(rows, DAILY)
+    assert len(site_profile_clusters(daily.mapInArrow(counted, daily.schema), k=3).collect()) == len(rows)
+    assert read.value == len(rows)
+
+
 def test_next_hour_model_beats_majority_on_held_out_hours(spark, sf001):
     report = jobs.all_down_next_hour_model(spark, sf001)
     test_rows = report.where(F.col("split") == "test").collect()
