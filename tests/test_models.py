@@ -4,7 +4,7 @@ next-hour model beats the majority-class bar on held-out hours."""
 from pyspark.sql import functions as F
 
 from kpisentry import jobs
-from kpisentry.plans.models import site_profile_clusters
+from kpisentry.plans.models import rank_quality, site_profile_clusters
 
 DAILY = "site_id string, day string, tech int, n_rows bigint, payload_kb double, thr_avg double, avail_avg double, n_dead_hours bigint"
 
@@ -52,3 +52,26 @@ def test_next_hour_model_beats_majority_on_held_out_hours(spark, sf001):
     for r in test_rows:
         assert r["accuracy"] > r["baseline_accuracy"]
         assert r["auc"] is None or r["auc"] > 0.8
+
+
+def test_ranking_quality_is_exact_in_one_pass_over_the_scores(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up scores with ties, some of them closer together than a ranking step.
+    rows = [(2, "train", float(i % 3 == 0), (i * 7 % 40) / 9000 - 0.002) for i in range(200)]
+    rows += [(3, "test", 0.0, 0.5), (3, "test", 0.0, -0.5)]
+    scored = spark.createDataFrame(rows, "tech int, split string, label double, margin double")
+    out = {r["tech"]: r for r in rank_quality(scored.mapInArrow(counted, scored.schema)).collect()}
+    assert read.value == len(rows)
+    pos = [m for t, _, label, m in rows if t == 2 and label]
+    neg = [m for t, _, label, m in rows if t == 2 and not label]
+    pairs = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+    assert abs(out[2]["auc"] - pairs / (len(pos) * len(neg))) < 1e-12
+    assert out[2]["n_rows"] == 200 and out[2]["positive_rate"] == len(pos) / 200
+    assert out[2]["accuracy"] == (sum(m >= 0 for m in pos) + sum(m < 0 for m in neg)) / 200
+    assert out[3]["auc"] is None and out[3]["accuracy"] == 0.5
