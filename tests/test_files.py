@@ -104,3 +104,44 @@ def test_vendor_files_are_told_apart_by_their_header(spark):
     second = ("VC", "2G", "2023-05-01 20:00:00", "BSC-0307-A0124", "A0124", None, None, None, None)
     third = (None, None, "2023-05-01 20:00:00", None, None, None, None, None, 2.0)
     assert sorted(map(tuple, got), key=str) == sorted([first, first, second, third], key=str)
+
+
+def test_writing_files_computes_the_rows_once(spark):
+    from pyspark.sql import functions as F
+
+    from kpisentry.sources.csv_exports import write_export_csv
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up lines of three files, each line delivered twice.
+    lines = spark.range(60).select(F.concat(F.lit("f"), F.col("id") % 3).alias("source_file"), (F.col("id") % 30).alias("line_no"))
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-once-"), "files")
+    write_export_csv(lines.withColumn("thr_2g", F.lit("1,5")).mapInArrow(counted, "source_file string, line_no long, thr_2g string"), out, {"line_no": "No", "thr_2g": "Thr"})
+    assert read.value == 60
+    written = spark.read.text(out, wholetext=True).where("source_file = 'f1'").first()["value"]
+    assert written == "KPI export f1\nNo,Thr\n" + "".join(f'{n},"1,5"\n' for n in range(1, 30, 3))
+
+
+def test_listing_a_folder_leaves_the_session_as_it_was(spark):
+    from kpisentry.sources.csv_exports import _LISTING_TASKS
+
+    root = tempfile.mkdtemp(prefix="csv-parts-")
+    # Made-up export files, enough of them for Spark to list their folders in tasks.
+    for i in range(40):
+        os.makedirs(f"{root}/source_file=f{i}")
+        with open(f"{root}/source_file=f{i}/a.csv", "w") as f:
+            f.write(f"Banner\nsite\nA{i:04d}\n")
+    before, seen = spark.conf.get(_LISTING_TASKS), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert read_export_csv(root, spark).count() == 40
+        stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup("listing") for s in seen.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(_LISTING_TASKS) == before
