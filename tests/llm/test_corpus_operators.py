@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from kpisentry.llm.decontamination import cut_benchmark_passages
@@ -92,6 +94,26 @@ def test_rows_of_one_id_are_spread_and_keep_one_passage(documents, identity, gro
     assert len(parts) == 8 and max(r["count"] for r in parts) < 31
 
 
+def test_repeated_passages_need_little_memory_for_a_large_group(documents, monkeypatch):
+    """Workers share an executor's memory, so the words of a group must not all be held at once."""
+    apply, text = GroupedData.applyInArrow, prose(20_000)
+
+    def measured(self, judge, schema):
+        def judged(group):
+            tracemalloc.start()
+            found = judge(group)
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            assert peak < 8 * group["text"].nbytes, peak / group["text"].nbytes
+            return found
+
+        return apply(self, judged, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    found = remove_repeated_passages(documents([(i, text) for i in range(80)]), group_bytes=64 << 20).collect()
+    assert sorted(r.n_removed for r in found) == [0] + [20_000] * 79
+
+
 def test_benchmark_passages(spark, documents):
     items = [(1, PASSAGE), (2, "One"), (3, None), (4, "?!"), (None, " ".join(PASSAGE.split()[:12]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
