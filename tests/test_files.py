@@ -127,6 +127,17 @@ def test_writing_files_computes_the_rows_once(spark):
     assert written == "KPI export f1\nNo,Thr\n" + "".join(f'{n},"1,5"\n' for n in range(1, 30, 3))
 
 
+def test_many_small_files_are_written_by_several_tasks(spark):
+    from kpisentry.sources.csv_exports import write_export_csv
+
+    # Made-up lines of forty files, few bytes in all.
+    lines = spark.range(80).selectExpr("concat('f', id % 40) AS source_file", "id AS line_no", "'7' AS thr_2g")
+    out = tempfile.mkdtemp(prefix="csv-tasks-")
+    write_export_csv(lines, out, {"line_no": "No", "thr_2g": "Thr"})
+    parts = [name for _, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert len(parts) == 40 and len({name.split("-")[1] for name in parts}) > 4
+
+
 def test_listing_a_folder_leaves_the_session_as_it_was(spark):
     from kpisentry.sources.csv_exports import _LISTING_TASKS
 
